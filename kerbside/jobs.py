@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import DEFAULT
-from kerbside.plans import ingest
+from kerbside.plans import dashboard, evaluation, forecast, incidents, ingest, runs, splits
 from kerbside.plans.grid import TicketGrid
 from kerbside.sources import readers
 
@@ -123,3 +123,200 @@ def calendar_lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def grid_run_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size figures of the grid job in one row."""
     return _grid(spark, base_dir).run_statistics()
+
+
+def train_period_priors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cell, station and bin priors and the hotspot threshold from training dates only."""
+    from pyspark.sql import functions as F
+
+    g = _grid(spark, base_dir, fit_before=DEFAULT.split_date)
+    rates = g.time_bin_rates.agg(
+        F.map_from_entries(F.collect_list(F.struct("time_bin", "time_bin_rate")))
+    ).scalar()
+    threshold = g.hotspot_threshold().select("threshold").scalar()
+    priors = g.cell_priors.join(g.active_cells.select("grid_cell", "police_station"), "grid_cell").join(
+        g.station_daily_average, "police_station", "left"
+    )
+    return priors.select(
+        "grid_cell", "cell_total", "historical_violation_rate", "grid_cell_rank", "police_station",
+        "station_avg_violations",
+        *[F.element_at(rates, F.lit(b)).alias(f"time_bin_rate_{b}") for b in range(DEFAULT.bins_per_day)],
+        threshold.alias("threshold"),
+    )
+
+
+# ---- incidents ---------------------------------------------------------------------------
+def incidents_per_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In-box incidents per cell, total and by cause keyword."""
+    return incidents.per_cell(ingest_incidents(spark, base_dir))
+
+
+def incidents_per_slot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In-box incidents per (cell, local date, bin)."""
+    return incidents.per_slot(ingest_incidents(spark, base_dir))
+
+
+def enrich_with_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pruned feature grid with per-cell, per-slot and per-cause incident counts."""
+    return incidents.enrich(lag_features(spark, base_dir), ingest_incidents(spark, base_dir))
+
+
+# ---- splits ------------------------------------------------------------------------------
+def split_class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, positives, negatives and boosted-model class weight per side of the split date."""
+    return splits.split_class_balance(lag_features(spark, base_dir), DEFAULT.split_date)
+
+
+def balanced_row_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balanced class weight of every training row."""
+    train = splits.training_rows(lag_features(spark, base_dir), DEFAULT.split_date)
+    return splits.balanced_weights(train.select("grid_cell", "date", "time_bin", "is_hotspot"))
+
+
+def time_series_folds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training rows assigned to three expanding time folds."""
+    train = splits.training_rows(lag_features(spark, base_dir), DEFAULT.split_date)
+    return splits.expanding_folds(train.select("grid_cell", "date", "time_bin"))
+
+
+# ---- dashboard ---------------------------------------------------------------------------
+def dashboard_ticket_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's ticket table (exact 'approved', no box filter, junction distance)."""
+    return dashboard.ticket_scan(readers.read_violations(spark, base_dir))
+
+
+def dashboard_incident_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's incident table (coordinates required, no box filter)."""
+    return dashboard.incident_scan(readers.read_incidents(spark, base_dir))
+
+
+def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures for the default filters (all vehicles, all weekdays)."""
+    return dashboard.kpis(dashboard_ticket_scan(spark, base_dir), readers.read_raw(spark, base_dir, "incidents", ["id"]))
+
+
+def approx_dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures with a sketch estimate of the distinct cells."""
+    return dashboard.approx_kpis(
+        dashboard_ticket_scan(spark, base_dir), readers.read_raw(spark, base_dir, "incidents", ["id"])
+    )
+
+
+def heat_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density-map points: at most 15,000 filtered tickets, a seeded uniform draw."""
+    return dashboard.heat_points(dashboard_ticket_scan(spark, base_dir), size=DEFAULT.heat_sample_size, seed=DEFAULT.seed)
+
+
+def impact_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Congestion impact per cell, scaled by the largest impact."""
+    return dashboard.impact_heatmap(dashboard_ticket_scan(spark, base_dir), dashboard_incident_scan(spark, base_dir))
+
+
+def top_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five stations with the most filtered tickets."""
+    return dashboard.top_stations(dashboard_ticket_scan(spark, base_dir))
+
+
+def patrol_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-5 impact cells of every (station, bin)."""
+    return dashboard.patrol_hotspots(dashboard_ticket_scan(spark, base_dir), dashboard_incident_scan(spark, base_dir))
+
+
+def patrol_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Greedy visiting order of each (station, bin)'s patrol cells (squared degrees)."""
+    return dashboard.patrol_route(patrol_hotspots(spark, base_dir))
+
+
+def haversine_patrol_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Greedy visiting order by great-circle km, with leg and route lengths."""
+    return dashboard.haversine_patrol_route(patrol_hotspots(spark, base_dir), DEFAULT.earth_radius_km)
+
+
+def economic_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Savings if filtered tickets fell by 5%..50%."""
+    return dashboard.economic_impact(dashboard_ticket_scan(spark, base_dir))
+
+
+def filter_value_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted distinct vehicle types and stations for the dashboard filters."""
+    return dashboard.filter_value_lists(dashboard_ticket_scan(spark, base_dir))
+
+
+# ---- forecasts ---------------------------------------------------------------------------
+def station_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approved in-box tickets per station and day."""
+    return forecast.station_daily_counts(_prepared(spark, base_dir))
+
+
+def station_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linear trend plus weekday offsets per station, 30 days ahead with an 80% band."""
+    return forecast.trend_forecast(station_daily_counts(spark, base_dir), DEFAULT)
+
+
+def weekday_mean_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fallback forecast: mean daily count of the same weekday per dashboard station."""
+    return forecast.weekday_mean_forecast(dashboard_ticket_scan(spark, base_dir), DEFAULT.forecast_days)
+
+
+# ---- evaluation --------------------------------------------------------------------------
+def _predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.dedupe(readers.read_predictions(spark, base_dir))
+
+
+def dedupe_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prediction store with copies from resumed runs removed."""
+    return _predictions(spark, base_dir).select(
+        "row_id", "variant", "model", "grid_cell", "date", "time_bin", "y_reg", "pred_reg", "y_cls", "pred_cls", "prob_cls"
+    )
+
+
+def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit and error of every model's count predictions, per variant."""
+    return evaluation.regression_metrics(_predictions(spark, base_dir))
+
+
+def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of hotspot classes, per variant."""
+    return evaluation.classification_metrics(_predictions(spark, base_dir))
+
+
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tie-aware ROC AUC of hotspot probabilities, per variant."""
+    return evaluation.roc_auc(_predictions(spark, base_dir))
+
+
+def precision_recall_at_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision at 100 and 500 and recall at 100, per variant and model."""
+    return evaluation.precision_recall_at_k(_predictions(spark, base_dir))
+
+
+def leaderboard_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regression leaderboard per variant ordered by R squared."""
+    return evaluation.leaderboard_regression(_predictions(spark, base_dir))
+
+
+def leaderboard_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classification leaderboard per variant ordered by F1."""
+    return evaluation.leaderboard_classification(_predictions(spark, base_dir))
+
+
+def variant_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Base versus enhanced scores of every model with both variants."""
+    p = _predictions(spark, base_dir)
+    return evaluation.variant_comparison(evaluation.regression_metrics(p), evaluation.leaderboard_classification(p))
+
+
+# ---- run bookkeeping ---------------------------------------------------------------------
+def completed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest checkpoint mark of every run and whether its saved models exist."""
+    return runs.completed_runs(readers.read_run_checkpoints(spark, base_dir))
+
+
+def runs_to_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requested training runs that are not complete, in resume order."""
+    return runs.runs_to_train(readers.read_run_checkpoints(spark, base_dir))
+
+
+def tuned_params_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cached best hyper-parameters per (model, task), or a flag to search anew."""
+    return runs.tuned_params_lookup(readers.read_tuning_results(spark, base_dir))
