@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import DEFAULT
 from kerbside.plans import dashboard, evaluation, forecast, incidents, ingest, runs, splits
+from kerbside.operators.reuse import shared
 from kerbside.plans.grid import TicketGrid
 from kerbside.sources import readers
 
@@ -260,7 +261,7 @@ def weekday_mean_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- evaluation --------------------------------------------------------------------------
 def _predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return evaluation.dedupe(readers.read_predictions(spark, base_dir))
+    return shared(evaluation.dedupe(readers.read_predictions(spark, base_dir)))
 
 
 def dedupe_predictions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,3 +44,43 @@ def calendar_day_lags(
         for k, n in zip(rolls, roll_names)
     ]
     return cols
+
+
+def offsets_needed(lags=(1, 2, 7, 14), rolls=(3, 7)) -> list[int]:
+    """Offsets (0 = the row itself) whose values some lag or rolling sum reads."""
+    return sorted({0, *lags, *range(1, max(rolls) + 1)})
+
+
+def shifted_slot_sums(
+    sparse: DataFrame, ordinal: Column, values: dict, lags=(1, 2, 7, 14), rolls=(3, 7),
+    keys=("grid_cell", "time_bin"), valid_target=None,
+) -> DataFrame:
+    """Lags and rolling means from non-zero slots only, without the dense grid.
+
+    Each non-zero slot at position ``ordinal`` is copied forward to every
+    position ``ordinal + k`` that reads it (k in :func:`offsets_needed`);
+    grouping by (keys, target) then gives, per target slot, its own value
+    (k = 0), each lag (k = lag) and each rolling sum (1 <= k <= window).
+    Slots no non-zero value reaches are exactly the slots whose lags and
+    rolling sums are all 0.  ``valid_target`` (a predicate on ``_target``)
+    drops positions that are not grid slots.  ``values`` maps an output
+    prefix to a value column name.
+    """
+    ks = offsets_needed(lags, rolls)
+    shifted = sparse.select(
+        *keys, *[F.col(c).alias(f"_v_{p}") for p, c in values.items()],
+        F.explode(F.array(*[F.lit(k) for k in ks])).alias("_k"), ordinal.alias("_o"),
+    ).withColumn("_target", F.col("_o") + F.col("_k"))
+    if valid_target is not None:
+        shifted = shifted.where(valid_target)
+    k = F.col("_k")
+    aggs = []
+    for prefix in values:
+        v = F.col(f"_v_{prefix}").cast("double")
+        aggs.append(F.sum(F.when(k == 0, v)).alias(f"_now_{prefix}"))
+        aggs += [F.coalesce(F.sum(F.when(k == lag, v)), F.lit(0.0)).alias(f"{prefix}lag_{lag}d") for lag in lags]
+        aggs += [
+            (F.coalesce(F.sum(F.when((k >= 1) & (k <= r), v)), F.lit(0.0)) / F.lit(float(r))).alias(f"{prefix}rolling_mean_{r}d")
+            for r in rolls
+        ]
+    return shifted.groupBy(*keys, "_target").agg(*aggs)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.config import DEFAULT, Settings
 from kerbside.functions import geo, severity, timefields
 from kerbside.operators.nearest import nearest_target
+from kerbside.operators.reuse import shared
 from kerbside.operators.route import great_circle, greedy_order, squared_degrees
 from kerbside.plans.ingest import latest_tickets
 
@@ -35,7 +36,7 @@ def ticket_scan(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         geo.grid_cell(F.col("latitude"), F.col("longitude"), s.grid_decimals).alias("grid_cell"),
         severity.dashboard_severity(F.col("violation_type"), s.severity_weights).alias("severity"),
         "police_station", "vehicle_type", "junction_name",
-    )
+    ).transform(shared)
     cells = rows.groupBy("grid_cell").agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
     junctions = (
         rows.where(F.col("junction_name").isNotNull())

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.config import DEFAULT, Settings
-from kerbside.operators.lags import calendar_day_lags, observed_date_lags
+from kerbside.operators.lags import calendar_day_lags, observed_date_lags, shifted_slot_sums
 from kerbside.operators.nearest import nearest_target
+from kerbside.operators.reuse import shared
 
 GRID_COLUMNS = [
     "grid_cell", "date", "time_bin", "violation_count", "severity_sum", "latitude", "longitude",
@@ -92,8 +93,12 @@ class TicketGrid:
     # ---- tickets and sparse counts -------------------------------------------------
     @cached_property
     def tickets(self) -> DataFrame:
-        """Approved tickets inside the box (null times included)."""
-        return self.prepared.where((F.col("status") == "approved") & F.col("in_box"))
+        """Approved tickets inside the box (null times included), only the columns the grid reads."""
+        return shared(
+            self.prepared.where((F.col("status") == "approved") & F.col("in_box")).select(
+                "grid_cell", "date", "time_bin", "severity", "latitude", "longitude", "police_station", "junction_name"
+            )
+        )
 
     @cached_property
     def slot_counts(self) -> DataFrame:
@@ -120,12 +125,12 @@ class TicketGrid:
                 "grid_cell", "n_tickets", "latitude", "longitude",
                 F.coalesce("police_station", F.lit("UNKNOWN")).alias("police_station"),
             )
-        )
+        ).transform(shared)
 
     @cached_property
     def active_counts(self) -> DataFrame:
         """Non-zero grid rows: slot counts of active cells (all on grid dates by definition)."""
-        return self.slot_counts.join(self.active_cells.select("grid_cell"), "grid_cell", "left_semi")
+        return shared(self.slot_counts.join(self.active_cells.select("grid_cell"), "grid_cell", "left_semi"))
 
     @cached_property
     def grid_dates(self) -> DataFrame:
@@ -250,23 +255,27 @@ class TicketGrid:
         return slots.agg(F.sort_array(F.collect_list(F.struct("date", "time_bin", "time_bin_rate")))).scalar()
 
     @cached_property
-    def dense(self) -> DataFrame:
-        """The dense grid with targets and the 17 base features, partitioned by cell."""
-        cells = self.cell_features.repartition("grid_cell")
-        skeleton = cells.select("*", F.explode(self.slot_calendar).alias("_s")).select(
-            *[c for c in cells.columns], "_s.date", "_s.time_bin", "_s.time_bin_rate"
+    def cell_slot_counts(self) -> DataFrame:
+        """Per active cell, a map (date, time_bin) -> (count, severity) of its non-zero slots.
+
+        At most grid dates x bins entries per cell, however many tickets the cell has.
+        """
+        return self.active_counts.groupBy("grid_cell").agg(
+            F.map_from_entries(F.collect_list(F.struct(
+                F.struct("date", "time_bin"), F.struct("violation_count", "severity_sum")
+            ))).alias("_slots")
         )
-        counts = self.active_counts.repartition("grid_cell")
-        g = skeleton.join(counts, ["grid_cell", "date", "time_bin"], "left")
+
+    def _grid_columns(self, rows: DataFrame, count: Column, sev: Column, carry=()) -> DataFrame:
         dow = F.weekday("date")
         hour_start = F.col("time_bin") * self.s.hours_per_bin
         two_pi = 2.0 * math.pi
-        return g.select(
+        return rows.select(
             "grid_cell",
             "date",
             "time_bin",
-            F.coalesce("violation_count", F.lit(0)).cast("bigint").alias("violation_count"),
-            F.coalesce("severity_sum", F.lit(0)).cast("double").alias("severity_sum"),
+            F.coalesce(count, F.lit(0)).cast("bigint").alias("violation_count"),
+            F.coalesce(sev, F.lit(0)).cast("double").alias("severity_sum"),
             "latitude",
             "longitude",
             "police_station",
@@ -285,19 +294,32 @@ class TicketGrid:
             "time_bin_rate",
             (F.col("historical_violation_rate") * F.col("time_bin_rate")).alias("cell_time_interaction"),
             "dist_to_nearest_junction",
+            *carry,
         )
 
-    # ---- lags, label, pruning ------------------------------------------------------------
-    def _labelled(self, lag_cols_fn) -> DataFrame:
-        s = self.s
-        g = self.dense
-        threshold = self.hotspot_threshold().select("threshold").scalar()
-        cols = lag_cols_fn(g, "violation_count", "", s.lag_days, s.rolling_days)
-        cols += lag_cols_fn(g, "severity_sum", "severity_sum_", s.lag_days, s.rolling_days)
-        out = g.select("*", *cols).withColumn(
-            "is_hotspot", (F.col("violation_count") >= threshold).cast("int")
+    @cached_property
+    def dense(self) -> DataFrame:
+        """The dense grid with targets and the 17 base features.
+
+        Each active cell carries its own non-zero slots as a map; its rows are
+        generated from the shared slot calendar and filled by map lookup, so
+        building the grid needs no join of grid-sized tables.
+        """
+        cells = self.cell_features.join(self.cell_slot_counts, "grid_cell", "left")
+        rows = cells.select("*", F.explode(self.slot_calendar).alias("_s")).select(
+            *[c for c in cells.columns], "_s.date", "_s.time_bin", "_s.time_bin_rate"
         )
-        return out
+        hit = F.element_at(F.col("_slots"), F.struct(F.col("date"), F.col("time_bin")))
+        return self._grid_columns(rows, hit["violation_count"], hit["severity_sum"])
+
+    # ---- lags, label, pruning ------------------------------------------------------------
+    @cached_property
+    def date_list(self) -> Column:
+        """Sorted array of grid dates (a scalar subquery, at most one entry per calendar day)."""
+        return self.grid_dates.agg(F.sort_array(F.collect_list("date"))).scalar()
+
+    def _threshold(self) -> Column:
+        return self.hotspot_threshold().select("threshold").scalar()
 
     @staticmethod
     def _active_rule() -> Column:
@@ -306,20 +328,73 @@ class TicketGrid:
             | (F.col("lag_7d") > 0) | (F.col("rolling_mean_7d") > 0)
         )
 
+    def _sparse_lags(self, calendar: bool) -> DataFrame:
+        """Kept grid rows with lags, from the non-zero slots (see :func:`shifted_slot_sums`)."""
+        s = self.s
+        dates = self.date_list
+        values = {"": "violation_count", "severity_sum_": "severity_sum"}
+        if calendar:
+            ordinal = F.unix_date("date")
+            valid = F.array_contains(dates, F.date_from_unix_date("_target"))
+        else:
+            ordinal = F.array_position(dates, F.col("date")).cast("int")
+            valid = F.col("_target") <= F.size(dates)
+        sums = shifted_slot_sums(self.active_counts, ordinal, values, s.lag_days, s.rolling_days, valid_target=valid)
+        target_date = (
+            F.date_from_unix_date("_target") if calendar else F.element_at(dates, F.col("_target").cast("int"))
+        )
+        return sums.select(
+            "grid_cell", "time_bin", target_date.alias("date"),
+            F.col("_now_").alias("_count"), F.col("_now_severity_sum_").alias("_sev"),
+            *lag_column_names(s),
+        )
+
     @cached_property
-    def labelled(self) -> DataFrame:
-        """Dense grid with lags over grid dates and the hotspot label, before pruning."""
-        return self._labelled(observed_date_lags)
+    def bin_rate_map(self) -> Column:
+        """time_bin -> time_bin_rate as a scalar-subquery map (one entry per bin)."""
+        return self.time_bin_rates.agg(
+            F.map_from_entries(F.collect_list(F.struct("time_bin", "time_bin_rate")))
+        ).scalar()
 
     @cached_property
     def lag_features(self) -> DataFrame:
-        """Dense grid rows with recent activity, with lags, rolling means and the hotspot label."""
-        return self.labelled.where(self._active_rule()).select(*GRID_COLUMNS, *lag_column_names(self.s), "is_hotspot")
+        """Grid rows with recent activity, with lags over grid dates, rolling means and the hotspot label.
+
+        Built from the non-zero slots: rows that no non-zero slot reaches are
+        exactly the rows the activity rule drops, so the dense grid is never
+        materialised.  Per-cell columns come from a join with the (small)
+        cell table, per-bin rates from a 6-entry map.
+        """
+        lags = lag_column_names(self.s)
+        rows = self._sparse_lags(calendar=False).join(self.cell_features, "grid_cell").withColumn(
+            "time_bin_rate", F.element_at(self.bin_rate_map, F.col("time_bin"))
+        )
+        out = self._grid_columns(rows, F.col("_count"), F.col("_sev"), carry=lags)
+        hot = (F.col("violation_count") >= self._threshold()).cast("int").alias("is_hotspot")
+        return out.where(self._active_rule()).select(*GRID_COLUMNS, *lags, hot)
 
     @cached_property
     def calendar_lag_features(self) -> DataFrame:
-        g = self._labelled(calendar_day_lags).where(self._active_rule())
-        return g.select("grid_cell", "date", "time_bin", "violation_count", *lag_column_names(self.s), "is_hotspot")
+        """As :attr:`lag_features` but 'k back' means k calendar days (a non-grid day counts 0)."""
+        lagged = self._sparse_lags(calendar=True)
+        out = lagged.select(
+            "grid_cell", "date", "time_bin",
+            F.coalesce("_count", F.lit(0)).cast("bigint").alias("violation_count"),
+            *lag_column_names(self.s),
+        )
+        return out.withColumn("is_hotspot", (F.col("violation_count") >= self._threshold()).cast("int")).where(
+            self._active_rule()
+        )
+
+    def dense_lag_features(self, calendar: bool = False) -> DataFrame:
+        """Reference form of the lag features: window functions over the whole dense grid."""
+        s = self.s
+        g = self.dense
+        fn = calendar_day_lags if calendar else observed_date_lags
+        cols = fn(g, "violation_count", "", s.lag_days, s.rolling_days)
+        cols += fn(g, "severity_sum", "severity_sum_", s.lag_days, s.rolling_days)
+        out = g.select("*", *cols).withColumn("is_hotspot", (F.col("violation_count") >= self._threshold()).cast("int"))
+        return out.where(self._active_rule()).select(*GRID_COLUMNS, *lag_column_names(s), "is_hotspot")
 
     def run_statistics(self) -> DataFrame:
         """The grid job's size figures in one row."""
@@ -327,7 +402,13 @@ class TicketGrid:
         th = self.hotspot_threshold().select("threshold").scalar()
         hot = self.active_counts.where(F.col("violation_count") >= th).agg(F.count("*")).scalar()
         total = self.active_counts.agg(F.sum("violation_count")).scalar()
-        kept = self.lag_features.agg(F.count("*")).scalar()
+        kept = (
+            self._sparse_lags(calendar=False)
+            .withColumn("violation_count", F.coalesce(F.col("_count"), F.lit(0)))
+            .where(self._active_rule())
+            .agg(F.count("*"))
+            .scalar()
+        )
         approved = self.tickets.agg(F.count("*")).scalar()
         spark = self.prepared.sparkSession
         one = spark.range(1)
