@@ -46,10 +46,10 @@ def ticket_scan(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     dist = nearest_target(cells, junctions, "grid_cell", "junction_name", s.earth_radius_km).select(
         "grid_cell", F.coalesce("distance_km", F.lit(s.no_junction_distance)).alias("dist_km")
     )
-    return rows.drop("junction_name").join(dist, "grid_cell", "left").select(
+    return shared(rows.drop("junction_name").join(dist, "grid_cell", "left").select(
         "id", "latitude", "longitude", "created_utc", "date", "hour", "dow", "time_bin", "grid_cell",
         "severity", "police_station", "vehicle_type", "dist_km",
-    )
+    ))
 
 
 def incident_scan(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:

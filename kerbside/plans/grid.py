@@ -371,7 +371,7 @@ class TicketGrid:
         )
         out = self._grid_columns(rows, F.col("_count"), F.col("_sev"), carry=lags)
         hot = (F.col("violation_count") >= self._threshold()).cast("int").alias("is_hotspot")
-        return out.where(self._active_rule()).select(*GRID_COLUMNS, *lags, hot)
+        return shared(out.where(self._active_rule()).select(*GRID_COLUMNS, *lags, hot))
 
     @cached_property
     def calendar_lag_features(self) -> DataFrame:

@@ -83,9 +83,8 @@ def status_counts(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy("status").agg(F.count("*").alias("n_tickets"))
 
 
-def quarantine(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Tickets the grid jobs cannot use, with every reason that applies (sorted)."""
-    t = latest_tickets(raw.select("id", "updated_datetime", "latitude", "longitude", "created_datetime"))
+def quarantine_reasons(tickets: DataFrame, s: Settings = DEFAULT):
+    """Sorted array of the reasons a (null-token cleaned) ticket row cannot be used; empty when usable."""
     lat, lon, text = F.col("latitude"), F.col("longitude"), F.col("created_datetime")
     has_coords = lat.isNotNull() & lon.isNotNull()
     flags = {
@@ -94,13 +93,13 @@ def quarantine(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         "missing_time": text.isNull(),
         "outside_box": has_coords & ~geo.in_box(lat, lon, s),
     }
-    reasons = F.filter(
-        F.array(*[F.when(flags[r], F.lit(r)) for r in QUARANTINE_REASONS]), lambda r: r.isNotNull()
-    )
-    return (
-        t.select("id", reasons.alias("reasons"), "updated_datetime")
-        .where(F.size("reasons") > 0)
-    )
+    return F.filter(F.array(*[F.when(flags[r], F.lit(r)) for r in QUARANTINE_REASONS]), lambda r: r.isNotNull())
+
+
+def quarantine(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Tickets the grid jobs cannot use, with every reason that applies (sorted)."""
+    t = latest_tickets(raw.select("id", "updated_datetime", "latitude", "longitude", "created_datetime"))
+    return t.select("id", quarantine_reasons(t, s).alias("reasons"), "updated_datetime").where(F.size("reasons") > 0)
 
 
 def ingest_incidents(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:

@@ -1,0 +1,78 @@
+"""Keeping only the newest version of each ticket in a stream.
+
+A ticket may be exported again at any time (re-sent copies, corrections,
+even an older version after a newer one).  :func:`newest_versions` keeps,
+per ticket id, the greatest ``updated_datetime`` seen so far in Spark's
+state store and passes a row on only when it is newer than that, together
+with the payload of the version it replaces, so downstream steps can undo
+the old version's contribution.
+"""
+
+from __future__ import annotations
+
+import sys
+from typing import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+
+def newest_versions(stream: DataFrame, payload: list[str], key: str = "id", version: str = "updated_datetime") -> DataFrame:
+    """Rows that became the newest version of their key, with ``prev_<payload>`` of the replaced one.
+
+    ``payload`` columns are carried in the state; ``had_prev`` tells whether
+    a previous version existed.
+    """
+    fields = {f.name: f for f in stream.schema.fields}
+    payload_fields = [fields[c] for c in payload]
+    state_schema = StructType([StructField(version, StringType())] + [
+        StructField(f.name, f.dataType) for f in payload_fields
+    ])
+    out_schema = StructType(
+        [fields[key], StructField(version, StringType())]
+        + [StructField(f.name, f.dataType) for f in payload_fields]
+        + [StructField("had_prev", BooleanType())]
+        + [StructField(f"prev_{f.name}", f.dataType) for f in payload_fields]
+    )
+
+    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        best = rows.loc[rows[version].idxmax()]
+        prev = state.get if state.exists else None
+        if prev is not None and prev[0] >= best[version]:
+            return
+        state.update(tuple([best[version]] + [_plain(best[c]) for c in payload]))
+        out = {key: [k[0]], version: [best[version]]}
+        for c in payload:
+            out[c] = [best[c]]
+        out["had_prev"] = [prev is not None]
+        for i, c in enumerate(payload, start=1):
+            out[f"prev_{c}"] = [prev[i] if prev is not None else None]
+        yield pd.DataFrame(out)
+
+    return stream.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _plain(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if hasattr(v, "item"):
+        return v.item()
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v
+
+
+# The state function runs in Python workers; shipping this module by value
+# means workers need nothing of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
