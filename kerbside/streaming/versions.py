@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -39,8 +40,9 @@ def newest_versions(stream: DataFrame, payload: list[str], key: str = "id", vers
     )
 
     def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.loc[rows[version].idxmax()]
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        best = rows.iloc[int(rows[version].to_numpy().argmax())] if len(rows) > 1 else rows.iloc[0]
         prev = state.get if state.exists else None
         if prev is not None and prev[0] >= best[version]:
             return
@@ -61,6 +63,8 @@ def newest_versions(stream: DataFrame, payload: list[str], key: str = "id", vers
 def _plain(v):
     if v is None:
         return None
+    if isinstance(v, (np.ndarray, list, tuple)):
+        return [_plain(x) for x in v]
     try:
         if pd.isna(v):
             return None
