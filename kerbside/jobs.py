@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.config import DEFAULT
+from kerbside.config import DEFAULT, TASKS, VARIANTS
+from kerbside.ml import importance, models, stacking, training
 from kerbside.plans import dashboard, evaluation, forecast, incidents, ingest, runs, splits
 from kerbside.operators.reuse import shared
 from kerbside.plans.grid import TicketGrid
+from kerbside.session import scratch_path
 from kerbside.sources import readers
 
 
@@ -321,3 +323,89 @@ def runs_to_train(spark: SparkSession, base_dir: str) -> DataFrame:
 def tuned_params_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cached best hyper-parameters per (model, task), or a flag to search anew."""
     return runs.tuned_params_lookup(readers.read_tuning_results(spark, base_dir))
+
+
+# ---- model training ----------------------------------------------------------------------
+def _training_folder(spark: SparkSession, run_root: str | None) -> training.RunFolder:
+    return training.RunFolder(spark, run_root or scratch_path(spark, "training"))
+
+
+def training_features(spark: SparkSession, base_dir: str, runs: training.RunFolder, variant: str) -> DataFrame:
+    """The feature grid of ``variant``, written once to the run folder and read back from there.
+
+    Writing it cuts the long lineage of the grid job, so model fits and
+    retries after a lost executor start from the written table.
+    """
+    path = f"{runs.root}/features/variant={variant}"
+    if not runs.exists(f"{path}/_SUCCESS"):
+        grid = lag_features(spark, base_dir) if variant == "base" else enrich_with_incidents(spark, base_dir)
+        grid.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _cached_tuning(spark: SparkSession, base_dir: str) -> dict:
+    return training.cached_params(tuned_params_lookup(spark, base_dir))
+
+
+def _train_task(spark, base_dir, task, run_root, families, overrides):
+    runs = _training_folder(spark, run_root)
+    cached = _cached_tuning(spark, base_dir)
+    for variant in VARIANTS:
+        features = training_features(spark, base_dir, runs, variant)
+        training.train_tree_families(runs, features, variant, task, DEFAULT.split_date, DEFAULT.seed,
+                                     families=families, cached=cached, param_overrides=overrides)
+    return runs.predictions(task, model_names=families)
+
+
+def train_count_regressors(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                           families=models.TREE_FAMILIES, overrides: dict | None = None) -> DataFrame:
+    """Hold-out ticket-count predictions of every tree family for both feature variants."""
+    return _train_task(spark, base_dir, "regression", run_root, families, overrides)
+
+
+def train_hotspot_classifiers(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                              families=models.TREE_FAMILIES, overrides: dict | None = None) -> DataFrame:
+    """Hold-out hotspot classes and probabilities of every tree family for both feature variants."""
+    return _train_task(spark, base_dir, "classification", run_root, families, overrides)
+
+
+def _train_stacked(spark, base_dir, task, run_root, overrides):
+    runs = _training_folder(spark, run_root)
+    for variant in VARIANTS:
+        features = training_features(spark, base_dir, runs, variant)
+        stacking.train_stacked(runs, features, variant, task, DEFAULT.split_date, DEFAULT.seed, overrides)
+    return runs.predictions(task, model_names=["stacked"])
+
+
+def stacked_count_regressor(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                            overrides: dict | None = None) -> DataFrame:
+    """Ridge blend of two boosted count models on out-of-fold predictions, per variant."""
+    return _train_stacked(spark, base_dir, "regression", run_root, overrides)
+
+
+def stacked_hotspot_classifier(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                               overrides: dict | None = None) -> DataFrame:
+    """Balanced logistic blend of two boosted hotspot classifiers, per variant."""
+    return _train_stacked(spark, base_dir, "classification", run_root, overrides)
+
+
+def neural_hotspot_classifier(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                              max_iter: int = 200) -> DataFrame:
+    """Standardised features into a feed-forward network, hold-out hotspot scores per variant."""
+    runs = _training_folder(spark, run_root)
+    for variant in VARIANTS:
+        features = training_features(spark, base_dir, runs, variant)
+        training.train_neural(runs, features, variant, DEFAULT.split_date, DEFAULT.seed, max_iter)
+    return runs.predictions("classification", model_names=["neural_net"])
+
+
+def feature_importance(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                       families=("random_forest",), overrides: dict | None = None) -> DataFrame:
+    """Built-in and permutation importance of the base-variant forests of both tasks."""
+    runs = _training_folder(spark, run_root)
+    features = training_features(spark, base_dir, runs, "base")
+    cached = _cached_tuning(spark, base_dir)
+    for task in TASKS:
+        training.train_tree_families(runs, features, "base", task, DEFAULT.split_date, DEFAULT.seed,
+                                     families=families, cached=cached, param_overrides=overrides)
+    return importance.feature_importance(runs, {"base": features}, DEFAULT.split_date, DEFAULT.seed)
