@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import DEFAULT, TASKS, VARIANTS
-from kerbside.ml import importance, models, stacking, training
+from kerbside.ml import importance, models, stacking, training, tuning
 from kerbside.plans import dashboard, evaluation, forecast, incidents, ingest, runs, splits
 from kerbside.operators.reuse import shared
 from kerbside.plans.grid import TicketGrid
@@ -409,3 +409,16 @@ def feature_importance(spark: SparkSession, base_dir: str, run_root: str | None
         training.train_tree_families(runs, features, "base", task, DEFAULT.split_date, DEFAULT.seed,
                                      families=families, cached=cached, param_overrides=overrides)
     return importance.feature_importance(runs, {"base": features}, DEFAULT.split_date, DEFAULT.seed)
+
+
+def hyperparameter_search(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                          n_trials: int = tuning.N_TRIALS, families=None, overrides: dict | None = None) -> DataFrame:
+    """Best settings per (model, task): cached searches reused, the rest searched over time folds."""
+    runs = _training_folder(spark, run_root)
+    train = splits.training_rows(training_features(spark, base_dir, runs, "base"), DEFAULT.split_date)
+    folds = shared(splits.expanding_folds(train.select("grid_cell", "date", "time_bin")))
+    cache = tuning.TuningCache(spark, f"{runs.root}/tuning_cache")
+    lookup = tuned_params_lookup(spark, base_dir)
+    kwargs = {"models_": tuple(families)} if families else {}
+    return tuning.hyperparameter_search(train, folds, lookup, cache, DEFAULT.seed, n_trials,
+                                        param_overrides=overrides, **kwargs)

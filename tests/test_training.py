@@ -138,3 +138,25 @@ def test_permutation_keeps_values(spark):
     out = permuted(rows, "v", seed=1, buckets=4)
     assert sorted(r["v"] for r in out.collect()) == [3 * i for i in range(500)]
     assert out.count() == 500
+
+
+def test_hyperparameter_search_reuses_cache(spark, sf):
+    root = tempfile.mkdtemp(prefix="kerbside-tuning-test-")
+    first = jobs.hyperparameter_search(spark, sf, root, n_trials=2, families=("boost_c", "random_forest"),
+                                       overrides=SMALL)
+    rows = {(r["model"], r["task"]): r for r in first.collect()}
+    assert set(rows) == {(m, t) for m in ("boost_c", "random_forest") for t in ("regression", "classification")}
+    cached = {(r["model"], r["task"]): r for r in jobs.tuned_params_lookup(spark, sf).where("cached").collect()}
+    for pair, r in rows.items():
+        if pair in cached:
+            assert r["cached"] and r["best_params"] == cached[pair]["best_params"]
+        else:
+            assert not r["cached"] and r["n_trials_completed"] == 2
+    searched = [pair for pair in rows if pair not in cached]
+    cache = f"{root}/tuning_cache"
+    before = spark.read.parquet(cache).count() if searched else 0
+    again = jobs.hyperparameter_search(spark, sf, root, n_trials=2, families=("boost_c", "random_forest"),
+                                       overrides=SMALL)
+    assert sorted(again.collect()) == sorted(first.collect())
+    if searched:
+        assert spark.read.parquet(cache).count() == before
