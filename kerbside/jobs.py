@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import DEFAULT, TASKS, VARIANTS
-from kerbside.ml import importance, models, stacking, training, tuning
+from kerbside.ml import boards, importance, models, stacking, training, tuning
 from kerbside.plans import dashboard, evaluation, forecast, incidents, ingest, runs, splits
 from kerbside.operators.reuse import shared
 from kerbside.plans.grid import TicketGrid
@@ -422,3 +422,20 @@ def hyperparameter_search(spark: SparkSession, base_dir: str, run_root: str | No
     kwargs = {"models_": tuple(families)} if families else {}
     return tuning.hyperparameter_search(train, folds, lookup, cache, DEFAULT.seed, n_trials,
                                         param_overrides=overrides, **kwargs)
+
+
+def full_training_run(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                      n_trials: int = tuning.N_TRIALS, overrides: dict | None = None,
+                      neural_iter: int = 200) -> DataFrame:
+    """Features, search (or cached settings), every model for both variants with resume, leaderboards."""
+    runs = _training_folder(spark, run_root)
+    searched = hyperparameter_search(spark, base_dir, runs.root, n_trials=n_trials, overrides=overrides)
+    tuned = {(r["model"], r["task"]): r["best_params"] for r in searched.collect()}
+    for variant in VARIANTS:
+        features = training_features(spark, base_dir, runs, variant)
+        for task in TASKS:
+            training.train_tree_families(runs, features, variant, task, DEFAULT.split_date, DEFAULT.seed,
+                                         cached=tuned, param_overrides=overrides)
+            stacking.train_stacked(runs, features, variant, task, DEFAULT.split_date, DEFAULT.seed, overrides)
+        training.train_neural(runs, features, variant, DEFAULT.split_date, DEFAULT.seed, neural_iter)
+    return boards.write_leaderboards(runs, boards.prediction_store(runs))

@@ -160,3 +160,21 @@ def test_hyperparameter_search_reuses_cache(spark, sf):
     assert sorted(again.collect()) == sorted(first.collect())
     if searched:
         assert spark.read.parquet(cache).count() == before
+
+
+def test_full_training_run_resumes_to_the_same_boards(spark, sf):
+    root = tempfile.mkdtemp(prefix="kerbside-full-run-test-")
+    # the result reads the written leaderboards, which the rerun rewrites: keep the rows
+    first = jobs.full_training_run(spark, sf, root, n_trials=1, overrides=SMALL, neural_iter=10).collect()
+    runs = training.RunFolder(spark, root)
+    marks = runs.marks().count()
+    again = jobs.full_training_run(spark, sf, root, n_trials=1, overrides=SMALL, neural_iter=10).collect()
+    assert runs.marks().count() == marks
+    assert sorted(first) == sorted(again)
+    got = {(r["variant"], r["task"], r["model"]) for r in first}
+    families = models.TREE_FAMILIES + ("stacked",)
+    want = {(v, t, m) for v in ("base", "enhanced") for t in ("regression", "classification") for m in families}
+    want |= {(v, "classification", "neural_net") for v in ("base", "enhanced")}
+    assert got == want
+    places = sorted(r["place"] for r in first if r["variant"] == "base" and r["task"] == "regression")
+    assert places == list(range(1, len(families) + 1))
