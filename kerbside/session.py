@@ -31,13 +31,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach; it is
-    only filled in here (with a fresh local folder) when the session has none,
-    as in a local run or a test.
+    only filled in here (with a fresh local folder) when the session has none and
+    runs in one process, as in a local run or a test.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    master = spark.sparkContext.master
+    if not (master == "local" or master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and every executor share")
     folder = tempfile.mkdtemp(prefix="kerbside-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
