@@ -47,6 +47,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def hand_over_in_small_batches(spark: SparkSession, most_bytes: int = 8 << 20) -> None:
+    """Let the session pass tables to Python in batches of so many bytes, not of thousands of long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(most_bytes))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint directory for a job's own tables."""
     base = checkpoint_dir(spark)
