@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.llm import sharding
-from kerbside.session import scratch_path
+from kerbside.llm import jaccard_join, sharding
+from kerbside.session import hand_over_in_small_batches, scratch_path
 from kerbside.sources.readers import table_path
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    hand_over_in_small_batches(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -17,3 +18,8 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in 16 shuffled shards of equal row counts, listed as written."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return sharding.shard_listing(sharding.write_shards(docs, scratch_path(spark, "shards")))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the group of near-duplicates that it belongs to."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, base_dir, "documents"))
