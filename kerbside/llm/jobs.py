@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.llm import jaccard_join, sharding
+from kerbside.llm import decontamination, jaccard_join, sharding
 from kerbside.session import hand_over_in_small_batches, scratch_path
 from kerbside.sources.readers import table_path
 
@@ -23,3 +23,9 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the group of near-duplicates that it belongs to."""
     return jaccard_join.near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    docs, benchmark = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
+    return decontamination.contamination_report(docs, benchmark)
