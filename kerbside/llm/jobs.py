@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.llm import decontamination, jaccard_join, sharding
+from kerbside.llm import decontamination, jaccard_join, packing, sharding
 from kerbside.session import hand_over_in_small_batches, scratch_path
 from kerbside.sources.readers import table_path
 
@@ -29,3 +31,9 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     docs, benchmark = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
     return decontamination.contamination_report(docs, benchmark)
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1024 ids; ``tokenizers`` is the folder of vocabularies (default: TOKENIZER_DIR)."""
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), ranks)
