@@ -10,6 +10,7 @@ that agree in those bits by chance.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,54 +50,63 @@ def signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (kept & np.uint64(2**BITS - 1)).astype(np.uint8).reshape(-1, BINS), some
 
 
+def packed_signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    values, some = signatures(texts)
+    return values[:, 0::2] << BITS | values[:, 1::2], some
+
+
+def encoded(packed: np.ndarray, some: np.ndarray) -> pa.Array:
+    return pa.array([base64.b64encode(row.tobytes()).decode() if s else "" for row, s in zip(packed, some, strict=True)], pa.string())
+
+
+def decoded(prints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    texts = prints.to_pylist()
+    none = bytes(BINS * BITS // 8)
+    return np.frombuffer(b"".join(base64.b64decode(t) if t else none for t in texts), np.uint8).reshape(len(texts), -1), np.array([bool(t) for t in texts])
+
+
+def estimate(left: np.ndarray, left_some: np.ndarray, right: np.ndarray, right_some: np.ndarray) -> np.ndarray:
+    """Jaccard similarity by the share of equal bins, less those equal by chance."""
+    differ = left ^ right
+    same = (differ < 1 << BITS).sum(axis=1) + (differ & 2**BITS - 1 == 0).sum(axis=1)
+    chance = 2.0**-BITS
+    near = np.maximum(0, (same / BINS - chance) / (1 - chance))
+    return np.where(left_some & right_some, near, (left_some == right_some).astype(float))
+
+
 @F.arrow_udf(StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
     """The packed fingerprint of each text in base64; texts without a word, null and empty ones too, have ''.
 
     Texts with the same set of shingles, letter case of A-Z aside, have the same fingerprint.
     """
-    out: list[str] = []
-    for part in slices(pa.RecordBatch.from_arrays([text], ["text"]), "text"):
-        values, some = signatures(part.column(0))
-        packed = values[:, 0::2] << BITS | values[:, 1::2]
-        out += [base64.b64encode(row.tobytes()).decode() if s else "" for row, s in zip(packed, some, strict=True)]
-    return pa.array(out, pa.string())
+    parts = slices(pa.RecordBatch.from_arrays([text], ["text"]), "text", 2 << 20)
+    return pa.concat_arrays([encoded(*packed_signatures(part.column(0))) for part in parts] or [pa.array([], pa.string())])
 
 
 @F.arrow_udf(DoubleType())
 def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """Estimated Jaccard similarity (0 to 1) of two fingerprints; two empty ones are alike, one is like nothing."""
-    chance = 2.0**-BITS
-    out = np.zeros(len(left))
-    for i, (a, b) in enumerate(zip(left.to_pylist(), right.to_pylist(), strict=True)):
-        if a == b:
-            out[i] = 1.0
-        elif a and b:
-            differ = np.frombuffer(base64.b64decode(a), np.uint8) ^ np.frombuffer(base64.b64decode(b), np.uint8)
-            same = np.count_nonzero(differ < 16) + np.count_nonzero(differ & 15 == 0)
-            out[i] = max(0.0, (same / BINS - chance) / (1 - chance))
-    return pa.array(out)
+    return pa.array(estimate(*decoded(left), *decoded(right)))
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprint each document (doc_id, text), its edited version (edited) and its successor (next_text).
 
-    Returns how alike the document is to both by their fingerprints.
+    Returns how alike the document is to both by their fingerprints.  Null texts count as empty.
     """
-    printed = docs.select(
-        "doc_id",
-        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
-        F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-        fingerprint("text").alias("fingerprint"),
-        fingerprint("edited").alias("edited_fingerprint"),
-        fingerprint("next_text").alias("next_fingerprint"),
-    )
-    return printed.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        likeness("fingerprint", "next_fingerprint").alias("near_next"),
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 2 << 20):
+                own, edited, following = (packed_signatures(part.column(c)) for c in ("text", "edited", "next_text"))
+                near = [pa.array(estimate(*own, *other)) for other in (edited, following)]
+                kept = [part.column(c) for c in ("doc_id", "n_chars", "edited_sha256")]
+                yield pa.RecordBatch.from_arrays([*kept, encoded(*own), encoded(*edited), *near], names)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    names = [column.split()[0] for column in schema.split(", ")]
+    chars = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars")
+    sha = F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256")
+    return docs.select("doc_id", chars, sha, "text", "edited", "next_text").mapInArrow(run, schema)
