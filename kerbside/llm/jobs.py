@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.llm import decontamination, jaccard_join, packing, sharding
+from kerbside.llm import decontamination, jaccard_join, packing, sharding, urls, warc
 from kerbside.session import hand_over_in_small_batches, scratch_path
 from kerbside.sources.readers import table_path
 
@@ -37,3 +37,13 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizers: str | None
     """All documents packed into sequences of 1024 ids; ``tokenizers`` is the folder of vocabularies (default: TOKENIZER_DIR)."""
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(read_table(spark, base_dir, "documents"), ranks)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written to WARC archives in the shared folder, listed as read back."""
+    return warc.archive_catalogue(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block for the URL of every page."""
+    return urls.judge(read_table(spark, base_dir, "pages").select("page_id", "url"), urls.train(urls.labelled_urls(spark)))
