@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.llm import decontamination, jaccard_join, packing, sharding, urls, warc
+from kerbside.llm import decontamination, jaccard_join, packing, quality, sharding, urls, warc
 from kerbside.session import hand_over_in_small_batches, scratch_path
 from kerbside.sources.readers import table_path
 
@@ -47,3 +47,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block for the URL of every page."""
     return urls.judge(read_table(spark, base_dir, "pages").select("page_id", "url"), urls.train(urls.labelled_urls(spark)))
+
+
+def quality_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents drawn as good text, with their weights."""
+    return quality.good_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
