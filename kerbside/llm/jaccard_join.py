@@ -4,13 +4,15 @@
 2. The shingles are counted over all classes.  A shingle held by one class alone can't
    be part of an overlap, so it is left out from here on; a class with too few other
    shingles to reach the threshold has no partner and is done.
-3. The rest is partitioned into groups of similar classes: classes with the same MinHash
-   meet their leader and join its group if they are linked to it.
+3. The rest is partitioned into groups of bounded size, similar classes together: those
+   whose most widely held shingle is the same.
 4. The matrix stores each group's union of shingles.  A class looks up its rarest
    shingles there; the number found bounds its overlap with any member of the group.
-5. Only groups within the bound are opened, and the class is compared with their members.
+5. A class is compared with the members of its own group and of the groups within the bound.
 
-Steps 3 to 5 lose no link: a linked pair is in one group, or one opens the other's.
+No link is lost: a linked pair is in one group, or one of the two opens the other's.  Of
+many links only those that connect something new are returned, so even thousands of
+similar texts give no more links than texts.
 """
 
 from __future__ import annotations
@@ -19,13 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.components import components, stored
 from kerbside.llm.words import SPACED, hashed_words, mix, shingles, slices
 
-LEADER_ROUNDS = 3
+GROUP_TOKENS = 1 << 19
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,11 +82,10 @@ def _part_of(values: np.ndarray, n_parts: int) -> np.ndarray:
     return ((values >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
 
 
-def shared_shingles(docs: DataFrame, text: str, percent: int, part_bytes: int = 24 << 20) -> DataFrame:
-    """(set_key, n, tokens, holders) of each class that may have a partner.
+def shared_shingles(docs: DataFrame, text: str, percent: int, part_bytes: int = 12 << 20) -> DataFrame:
+    """(set_key, n, tokens) of each class that may have a partner.
 
-    ``tokens`` are its shingles that other classes hold too, rarest first, ``holders``
-    the number of classes that hold each.  The work is cut by shingle hash into parts of
+    ``tokens`` are its shingles that other classes hold too, rarest first.  The work is cut by shingle hash into parts of
     about ``part_bytes`` of text each, so no shingle or document is hot.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -130,8 +131,8 @@ def shared_shingles(docs: DataFrame, text: str, percent: int, part_bytes: int =
         keep = counts * 100 >= percent * sizes[first]
         entries = np.repeat(keep, counts)
         ends = np.concatenate([[0], np.cumsum(counts[keep])]).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(ends, c[entries]) for c in (tokens, holders)]
-        return pa.table([pa.array(keys[first][keep]), pa.array(sizes[first][keep].astype(np.int64)), *lists], ["set_key", "n", "tokens", "holders"])
+        lists = pa.ListArray.from_arrays(ends, tokens[entries])
+        return pa.table([pa.array(keys[first][keep]), pa.array(sizes[first][keep].astype(np.int64)), lists], ["set_key", "n", "tokens"])
 
     pieces = "part int, keys binary, sizes binary, counts binary, tokens binary"
     return (
@@ -140,60 +141,82 @@ def shared_shingles(docs: DataFrame, text: str, percent: int, part_bytes: int =
         .groupBy("part")
         .applyInArrow(count, f"{pieces}, holders binary")
         .groupBy("part")
-        .applyInArrow(collect, "set_key long, n long, tokens array<long>, holders array<long>")
+        .applyInArrow(collect, "set_key long, n long, tokens array<long>")
     )
 
 
-def _linked(left: str, right: str, percent: int) -> Column:
-    """Whether two sets, structs of n and tokens, reach the threshold."""
-    both = F.size(F.array_intersect(f"{left}.tokens", f"{right}.tokens"))
-    return both * 100 >= percent * (F.col(f"{left}.n") + F.col(f"{right}.n") - both)
+def _grouped(sets: DataFrame, group_tokens: int) -> DataFrame:
+    """Add ``group``: classes with the same most widely held shingle together, about ``group_tokens`` shingles in each at most."""
+    dealt = sets.withColumn("hand", F.element_at("tokens", -1))
+    hands = dealt.groupBy("hand").agg(F.sum(F.size("tokens")).alias("held"))
+    total = hands.agg(F.sum("held")).first()[0] or 0
+    large = hands.where(F.col("held") > group_tokens).withColumn("cuts", F.ceil(F.col("held") / group_tokens)).drop("held")
+    cut = F.xxhash64("hand", F.pmod(F.xxhash64("set_key"), "cuts"))
+    return dealt.join(large, "hand", "left").withColumn("group", F.coalesce(cut, F.pmod("hand", F.lit(1 + total // group_tokens)))).drop("hand", "cuts")
 
 
-def _led_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(set_key, group): each class with the leader that its links lead to, itself if none.
-
-    In each round the classes that still lead their group are dealt by a MinHash of
-    their shingles; the one with the smallest key of each hand leads those linked to it.
-    """
-    group = sets.select("set_key", F.col("set_key").alias("group"))
-    leading = sets
-    for seed in range(LEADER_ROUNDS):
-        dealt = leading.select(
-            F.array_min(F.transform("tokens", lambda t: F.xxhash64(t, F.lit(seed)))).alias("hand"),
-            F.struct("set_key", "n", "tokens").alias("own"),
-        )
-        leaders = dealt.groupBy("hand").agg(F.min_by("own", "own.set_key").alias("lead"), F.count("*").alias("size")).where("size > 1").drop("size")
-        follows = stored(
-            dealt.join(leaders, "hand").where("own.set_key <> lead.set_key").where(_linked("own", "lead", percent)).select(F.col("own.set_key").alias("group"), F.col("lead.set_key").alias("leader")),
-            "leaders",
-        )
-        group = group.join(follows, "group", "left").select("set_key", F.coalesce("leader", "group").alias("group"))
-        leading = leading.join(follows.select(F.col("group").alias("set_key")), "set_key", "left_anti")
-    return stored(group, "groups")
-
-
-def _links_between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """(a, b): groups with a linked pair of members, found through the token-group matrix."""
-    grouped = sets.join(groups, "set_key")
+def _opened(grouped: DataFrame, percent: int) -> DataFrame:
+    """(set_key, group): the groups, lower than its own, that a class may have a partner in."""
     matrix = grouped.select(F.explode("tokens").alias("token"), F.col("group").alias("other")).distinct()
-    # Up to ``spare`` shingles of a class may be missing from a partner, its own ones among them.
-    spare = F.col("n") - F.ceil(F.col("n") * percent / 100) - (F.col("n") - F.size("tokens"))
+    # Up to ``spare`` of a class's shared shingles may be missing from a partner.
+    spare = F.size("tokens") - F.ceil(F.col("n") * percent / 100)
     asked = F.least(F.size("tokens").cast("long"), spare + F.greatest(spare, F.lit(8)))
     probes = grouped.select("set_key", "group", (asked - spare).alias("needed"), F.explode(F.slice("tokens", F.lit(1), asked.cast("int"))).alias("token"))
-    opened = (
-        probes.join(matrix, "token")
-        .where("group <> other")
-        .groupBy("set_key", "group", "other", "needed")
-        .count()
-        .where("count >= needed")
-        .select("set_key", "group", "other")
+    return probes.join(matrix, "token").where("other < group").groupBy("set_key", "other", "needed").count().where("count >= needed").select("set_key", F.col("other").alias("group"))
+
+
+def _compare(table: pa.Table, percent: int) -> pa.Table:
+    """(a, b): links that connect the members of one group, and its guests with them."""
+    table = table.combine_chunks().sort_by([("guest", "ascending"), ("set_key", "ascending")])
+    keys, sizes = table.column("set_key").to_numpy(), table.column("n").to_numpy()
+    members = len(keys) - int(np.sum(table.column("guest").to_numpy()))
+    lists = table.column("tokens").combine_chunks()
+    ends = lists.offsets.to_numpy().astype(np.int64)
+    tokens = lists.values.to_numpy()
+    owner = np.repeat(np.arange(len(keys)), np.diff(ends))
+    _, number = np.unique(tokens, return_inverse=True)
+    held = np.argsort(number[: ends[members]], kind="stable")  # the members' postings, by shingle
+    holder = owner[: ends[members]][held]
+    first = np.searchsorted(number[: ends[members]][held], np.arange(number.max(initial=-1) + 2))
+    root = list(range(members))
+
+    def root_of(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    links = []
+    for one in range(len(keys)):
+        own = number[ends[one] : ends[one + 1]]
+        low, times = first[own], first[own + 1] - first[own]
+        at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
+        both = np.bincount(holder[at], minlength=members)
+        near = np.flatnonzero(both * 100 >= percent * (sizes[one] + sizes[:members] - both))
+        if one < members:
+            for other in near[near < one].tolist():
+                if (x := root_of(one)) != (y := root_of(other)):
+                    root[x] = y
+                    links.append((keys[one], keys[other]))
+        else:
+            links += [(keys[one], keys[other]) for other in {root_of(other): other for other in near.tolist()}.values()]
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def links(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """(a, b): links between classes that connect every class with all that links lead to.
+
+    The guests of a group are dealt out over several tasks if they are many; each has all members.
+    """
+    grouped = stored(_grouped(sets, group_tokens), "grouped")
+    opened = stored(_opened(grouped, percent), "opened")
+    most = 8192
+    tasks = opened.groupBy("group").agg(F.ceil(F.count("*") / most).alias("deals"))
+    members = grouped.join(tasks, "group", "left").select(
+        "group", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("deals", F.lit(1).cast("long")) - 1)).alias("deal"), F.lit(0).alias("guest"), "set_key", "n", "tokens"
     )
-    one = sets.select("set_key", F.struct("n", "tokens").alias("one"))
-    members = grouped.select(F.col("group").alias("other"), F.struct("n", "tokens").alias("two"))
-    near = (F.col("one.n") * 100 >= percent * F.col("two.n")) & (F.col("two.n") * 100 >= percent * F.col("one.n"))
-    pairs = stored(opened, "opened").join(one, "set_key").join(members, "other").where(near)
-    return pairs.where(_linked("one", "two", percent)).select(F.col("group").alias("a"), F.col("other").alias("b")).distinct()
+    guests = opened.join(tasks, "group").join(grouped.drop("group"), "set_key").select("group", F.pmod(F.xxhash64("set_key"), "deals").alias("deal"), F.lit(1).alias("guest"), "set_key", "n", "tokens")
+    return members.unionByName(guests).groupBy("group", "deal").applyInArrow(lambda table: _compare(table, percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -206,17 +229,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     link.  Repeated rows come back repeated.  Other columns aren't read.
     """
     found = stored(document_sets(docs, key, text), "sets")
-    sets = stored(shared_shingles(docs, text, percent), "shared").drop("holders")
-    groups = _led_groups(sets, percent)
-    merged = components(_links_between_groups(sets, groups, percent))
+    merged = components(links(stored(shared_shingles(docs, text, percent), "shared"), percent)).withColumnRenamed("node", "set_key")
     classes = found.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("least"))
-    joined = (
-        classes.join(groups, "set_key", "left")
-        .join(merged.withColumnRenamed("node", "group"), "group", "left")
-        .select("set_key", "least", F.coalesce("component", "group", "set_key").alias("family"))
-    )
-    families = joined.groupBy("family").agg(F.min("least").alias("component_id"))
+    families = classes.join(merged, "set_key", "left").select("set_key", "least", F.coalesce("component", "set_key").alias("family"))
+    smallest = families.groupBy("family").agg(F.min("least").alias("component_id"))
     return (
-        found.join(joined.join(families, "family").select("set_key", "component_id"), "set_key", "left")
+        found.join(families.join(smallest, "family").select("set_key", "component_id"), "set_key", "left")
         .select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
     )
