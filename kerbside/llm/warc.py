@@ -256,7 +256,7 @@ def read_archives(paths: DataFrame, with_payload: bool = True) -> DataFrame:
     numbers = ["offset", "length", "payload_bytes"]
     kinds = pa.schema([*[(n, pa.string()) for n in texts], *[(n, pa.int64()) for n in numbers], ("payload", pa.binary())])
     schema = ", ".join([*[f"{n} string" for n in texts], *[f"{n} long" for n in numbers], "payload binary"])
-    return paths.select("path").repartition("path").mapInArrow(read, schema)
+    return paths.select("path").repartition(max(1, paths.count()), "path").mapInArrow(read, schema)
 
 
 def archive_catalogue(pages: DataFrame) -> DataFrame:
