@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbside.llm import decontamination, jaccard_join, packing, quality, sharding, urls, warc
+from kerbside.llm import decontamination, jaccard_join, packing, quality, sharding, toxicity, urls, warc
 from kerbside.session import hand_over_in_small_batches, scratch_path
 from kerbside.sources.readers import table_path
 
@@ -33,10 +34,14 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return decontamination.contamination_report(docs, benchmark)
 
 
-def packed_documents(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 1024 ids; ``tokenizers`` is the folder of vocabularies (default: TOKENIZER_DIR)."""
-    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_documents(read_table(spark, base_dir, "documents"), ranks)
+def rank_file(tokenizers: str | None = None) -> str:
+    """The vocabulary's file in the folder ``tokenizers``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 1024 ids."""
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), rank_file())
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,3 +57,16 @@ def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents drawn as good text, with their weights."""
     return quality.good_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """One document in five, by its id: its label is kept from training, to measure accuracy with."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that has learned from the labels of those not held out."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    model = toxicity.train(toxicity.labelled_sample(docs, labels.where(~held_out())))
+    scored = toxicity.with_predictions(toxicity.score_documents(docs, model))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
