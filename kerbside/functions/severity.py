@@ -17,6 +17,7 @@ from kerbside.config import DEFAULT_SEVERITY, SEVERITY_WEIGHTS
 
 # Characters whose removal turns a loosely quoted list into comma text.
 _LIST_PUNCTUATION = "[]\"'"
+_END_MARK = "end of offences"
 
 
 def _weights_map(weights: dict) -> Column:
@@ -38,17 +39,6 @@ def comma_names(text: Column) -> Column:
     return F.filter(F.transform(pieces, lambda p: F.trim(p)), lambda p: p != F.lit(""))
 
 
-def _closes_like_it_opens(t: Column) -> Column:
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    return (
-        F.when(first == "[", last == "]")
-        .when(first == "{", last == "}")
-        .when(first == '"', last == '"')
-        .otherwise(last.rlike("^[0-9a-zA-Z]$"))
-    )
-
-
 def _string_or_null(e: Column) -> Column:
     return F.when(F.schema_of_variant(e) == "STRING", F.variant_get(e, "$", "string"))
 
@@ -57,11 +47,12 @@ def json_names(text: Column) -> Column:
     """Offence names of the loader rule (null when the text is not one whole JSON value).
 
     ``try_parse_json`` accepts trailing text after a value, so the text is
-    parsed wrapped in ``[...]`` and must give exactly one element.
+    parsed in a list with an end mark after it: only if the parser has read
+    one value and then the mark was the text one whole value.
     """
     t = F.trim(text)
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
-    one_value = (F.array_size(wrapped) == 1) & _closes_like_it_opens(t)
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END_MARK}"]'))), "$", "array<variant>")
+    one_value = (F.array_size(wrapped) == 2) & F.coalesce(_string_or_null(F.get(wrapped, 1)) == _END_MARK, F.lit(False))
     value = F.get(wrapped, 0)
     kind = F.schema_of_variant(value)
     elements = F.try_variant_get(value, "$", "array<variant>")

@@ -14,7 +14,7 @@ from kerbside.ml import boards, importance, models, stacking, training, tuning
 from kerbside.plans import dashboard, evaluation, forecast, incidents, ingest, runs, splits
 from kerbside.operators.reuse import shared
 from kerbside.plans.grid import TicketGrid
-from kerbside.session import scratch_path
+from kerbside.session import checkpoint_dir, scratch_path
 from kerbside.sources import readers
 
 
@@ -193,31 +193,38 @@ def dashboard_incident_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.incident_scan(readers.read_incidents(spark, base_dir))
 
 
-def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+def _dashboard_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's tickets for reports that don't read the junction distance."""
+    return dashboard.ticket_rows(readers.read_violations(spark, base_dir))
+
+
+def dashboard_kpis(spark: SparkSession, base_dir: str, vehicle: str = "ALL", days=dashboard.ALL_DAYS) -> DataFrame:
     """Headline figures for the default filters (all vehicles, all weekdays)."""
-    return dashboard.kpis(dashboard_ticket_scan(spark, base_dir), readers.read_raw(spark, base_dir, "incidents", ["id"]))
+    return dashboard.kpis(_dashboard_rows(spark, base_dir), readers.read_raw(spark, base_dir, "incidents", ["id"]), vehicle, days)
 
 
-def approx_dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+def approx_dashboard_kpis(spark: SparkSession, base_dir: str, vehicle: str = "ALL", days=dashboard.ALL_DAYS) -> DataFrame:
     """Headline figures with a sketch estimate of the distinct cells."""
     return dashboard.approx_kpis(
-        dashboard_ticket_scan(spark, base_dir), readers.read_raw(spark, base_dir, "incidents", ["id"])
+        _dashboard_rows(spark, base_dir), readers.read_raw(spark, base_dir, "incidents", ["id"]), vehicle, days
     )
 
 
-def heat_points(spark: SparkSession, base_dir: str) -> DataFrame:
+def heat_points(spark: SparkSession, base_dir: str, vehicle: str = "ALL", days=dashboard.ALL_DAYS, hours=(0, 23)) -> DataFrame:
     """Density-map points: at most 15,000 filtered tickets, a seeded uniform draw."""
-    return dashboard.heat_points(dashboard_ticket_scan(spark, base_dir), size=DEFAULT.heat_sample_size, seed=DEFAULT.seed)
+    return dashboard.heat_points(_dashboard_rows(spark, base_dir), vehicle, days, hours, DEFAULT.heat_sample_size, DEFAULT.seed)
 
 
-def impact_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+def impact_heatmap(spark: SparkSession, base_dir: str, vehicle: str = "ALL", days=dashboard.ALL_DAYS, hours=(0, 23)) -> DataFrame:
     """Congestion impact per cell, scaled by the largest impact."""
-    return dashboard.impact_heatmap(dashboard_ticket_scan(spark, base_dir), dashboard_incident_scan(spark, base_dir))
+    return dashboard.impact_heatmap(
+        dashboard_ticket_scan(spark, base_dir), dashboard_incident_scan(spark, base_dir), vehicle, days, hours
+    )
 
 
-def top_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_stations(spark: SparkSession, base_dir: str, vehicle: str = "ALL", days=dashboard.ALL_DAYS, hours=(0, 23)) -> DataFrame:
     """The five stations with the most filtered tickets."""
-    return dashboard.top_stations(dashboard_ticket_scan(spark, base_dir))
+    return dashboard.top_stations(_dashboard_rows(spark, base_dir), vehicle, days, hours)
 
 
 def patrol_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,14 +242,14 @@ def haversine_patrol_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.haversine_patrol_route(patrol_hotspots(spark, base_dir), DEFAULT.earth_radius_km)
 
 
-def economic_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+def economic_impact(spark: SparkSession, base_dir: str, vehicle: str = "ALL", days=dashboard.ALL_DAYS) -> DataFrame:
     """Savings if filtered tickets fell by 5%..50%."""
-    return dashboard.economic_impact(dashboard_ticket_scan(spark, base_dir))
+    return dashboard.economic_impact(_dashboard_rows(spark, base_dir), vehicle, days)
 
 
 def filter_value_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted distinct vehicle types and stations for the dashboard filters."""
-    return dashboard.filter_value_lists(dashboard_ticket_scan(spark, base_dir))
+    return dashboard.filter_value_lists(_dashboard_rows(spark, base_dir))
 
 
 # ---- forecasts ---------------------------------------------------------------------------
@@ -258,7 +265,7 @@ def station_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekday_mean_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fallback forecast: mean daily count of the same weekday per dashboard station."""
-    return forecast.weekday_mean_forecast(dashboard_ticket_scan(spark, base_dir), DEFAULT.forecast_days)
+    return forecast.weekday_mean_forecast(_dashboard_rows(spark, base_dir), DEFAULT.forecast_days)
 
 
 # ---- evaluation --------------------------------------------------------------------------
@@ -327,6 +334,7 @@ def tuned_params_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- model training ----------------------------------------------------------------------
 def _training_folder(spark: SparkSession, run_root: str | None) -> training.RunFolder:
+    checkpoint_dir(spark)  # long boosted fits cut their lineage there, whatever the run folder
     return training.RunFolder(spark, run_root or scratch_path(spark, "training"))
 
 
@@ -339,7 +347,8 @@ def training_features(spark: SparkSession, base_dir: str, runs: training.RunFold
     path = f"{runs.root}/features/variant={variant}"
     if not runs.exists(f"{path}/_SUCCESS"):
         grid = lag_features(spark, base_dir) if variant == "base" else enrich_with_incidents(spark, base_dir)
-        grid.write.mode("overwrite").parquet(path)
+        order = ["date", "time_bin", "grid_cell"]  # row sampling depends on it
+        grid.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

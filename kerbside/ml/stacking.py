@@ -147,7 +147,7 @@ def train_stacked(runs: RunFolder, features: DataFrame, variant: str, task: str,
         return True
     except Exception as exc:
         runs.mark(variant, task, "stacked", False, repr(exc)[-2000:])
-        return False
+        raise
     finally:
         train.unpersist()
         test.unpersist()

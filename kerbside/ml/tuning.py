@@ -6,8 +6,8 @@ pair, so reruns draw the same sets).  A trial fits the family on each fold's
 training block and scores the fold's test block (-RMSE of log counts, or F1
 of the hotspot class); a fold whose training block holds one class scores 0.
 The best mean over folds is written to the cache folder as soon as the pair
-finishes, so a stopped search resumes with the remaining pairs.  A family
-whose fits fail falls back to its default settings.
+finishes, so a stopped search resumes with the remaining pairs.  A trial
+whose fit fails counts as the worst; only whole searches are cached.
 
 Only parameters with an MLlib counterpart are searched (trees, depth, step
 size, row and feature subsampling, minimum rows per leaf, feature subset).
@@ -20,6 +20,8 @@ import math
 import zlib
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -116,27 +118,27 @@ def search_pair(rows: DataFrame, folds: DataFrame, model: str, task: str, seed:
     rng = np.random.default_rng(pair_seed(seed, model, task))
     best_value, best_params, done = -math.inf, None, 0
     fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
-    try:
-        for _ in range(n_trials):
-            drawn = draw_params(model, rng)
-            spark_params = models.default_params(model, task)
-            spark_params.update(models.tuned_params(model, json.dumps(drawn)))
-            spark_params.update((param_overrides or {}).get(model, {}))
+    for _ in range(n_trials):
+        drawn = draw_params(model, rng)
+        spark_params = models.default_params(model, task)
+        spark_params.update(models.tuned_params(model, json.dumps(drawn)))
+        spark_params.update((param_overrides or {}).get(model, {}))
+        try:
             scores = [
                 fold_score(labelled.where((F.col("fold") == f) & (F.col("role") == "train")),
                            labelled.where((F.col("fold") == f) & (F.col("role") == "test")),
                            model, task, spark_params, cols, seed)
                 for f in fold_ids
             ]
-            done += 1
             mean = float(np.mean(scores)) if scores else 0.0
-            if mean > best_value:
-                best_value, best_params = mean, drawn
-    except Exception:
-        if best_params is None:
-            best_params, best_value = models.default_params(model, task), float("nan")
-    finally:
-        labelled.unpersist()
+        except (PySparkException, Py4JJavaError):
+            mean = -math.inf  # these settings can't be fitted; the other trials still count
+        done += 1
+        if mean > best_value:
+            best_value, best_params = mean, drawn
+    labelled.unpersist()
+    if best_params is None:
+        raise RuntimeError(f"no trial of {model} for {task} could be fitted")
     return json.dumps(best_params, sort_keys=True), float(best_value), done
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from kerbside.session import scratch_path
+
 
 def shared(df: DataFrame) -> DataFrame:
     """Keep ``df`` once computed (memory, spilling to disk) for the several branches that read it.
@@ -15,3 +17,14 @@ def shared(df: DataFrame) -> DataFrame:
     recomputed from lineage, so executor loss only costs time.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    Later steps plan over the written table alone, so their plans stay small, and a
+    lost executor costs no recomputation.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

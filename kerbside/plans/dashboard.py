@@ -15,28 +15,33 @@ from pyspark.sql import functions as F
 from kerbside.config import DEFAULT, Settings
 from kerbside.functions import geo, severity, timefields
 from kerbside.operators.nearest import nearest_target
-from kerbside.operators.reuse import shared
+from kerbside.operators.reuse import stored
 from kerbside.operators.route import great_circle, greedy_order, squared_degrees
 from kerbside.plans.ingest import latest_tickets
 
 ALL_DAYS = (0, 1, 2, 3, 4, 5, 6)
 
 
-def ticket_scan(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Exact-'approved' latest tickets with coordinates: time fields, cell, severity, junction distance."""
+def ticket_rows(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Exact-'approved' latest tickets with coordinates: time fields, cell and severity."""
     t = latest_tickets(raw).where(
         (F.col("validation_status") == "approved") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
     local = timefields.local_wall_clock(F.col("created_datetime"), s.local_offset_minutes)
     fields = timefields.local_fields(local, s.hours_per_bin)
-    rows = t.select(
+    return t.select(
         "id", "latitude", "longitude",
         timefields.utc_timestamp(F.col("created_datetime")).alias("created_utc"),
         *[c.alias(n) for n, c in fields.items()],
         geo.grid_cell(F.col("latitude"), F.col("longitude"), s.grid_decimals).alias("grid_cell"),
         severity.dashboard_severity(F.col("violation_type"), s.severity_weights).alias("severity"),
         "police_station", "vehicle_type", "junction_name",
-    ).transform(shared)
+    )
+
+
+def ticket_scan(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """The rows of :func:`ticket_rows` with the distance of their cell to the nearest junction."""
+    rows = stored(ticket_rows(raw, s), "dashboard-tickets")
     cells = rows.groupBy("grid_cell").agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
     junctions = (
         rows.where(F.col("junction_name").isNotNull())
@@ -46,10 +51,10 @@ def ticket_scan(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     dist = nearest_target(cells, junctions, "grid_cell", "junction_name", s.earth_radius_km).select(
         "grid_cell", F.coalesce("distance_km", F.lit(s.no_junction_distance)).alias("dist_km")
     )
-    return shared(rows.drop("junction_name").join(dist, "grid_cell", "left").select(
+    return rows.drop("junction_name").join(dist, "grid_cell", "left").select(
         "id", "latitude", "longitude", "created_utc", "date", "hour", "dow", "time_bin", "grid_cell",
         "severity", "police_station", "vehicle_type", "dist_km",
-    ))
+    )
 
 
 def incident_scan(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from kerbside.config import DEFAULT, Settings
 from kerbside.operators.lags import calendar_day_lags, observed_date_lags, shifted_slot_sums
 from kerbside.operators.nearest import nearest_target
-from kerbside.operators.reuse import shared
+from kerbside.operators.reuse import stored
 
 GRID_COLUMNS = [
     "grid_cell", "date", "time_bin", "violation_count", "severity_sum", "latitude", "longitude",
@@ -94,10 +94,11 @@ class TicketGrid:
     @cached_property
     def tickets(self) -> DataFrame:
         """Approved tickets inside the box (null times included), only the columns the grid reads."""
-        return shared(
+        return stored(
             self.prepared.where((F.col("status") == "approved") & F.col("in_box")).select(
                 "grid_cell", "date", "time_bin", "severity", "latitude", "longitude", "police_station", "junction_name"
-            )
+            ),
+            "grid-tickets",
         )
 
     @cached_property
@@ -125,12 +126,12 @@ class TicketGrid:
                 "grid_cell", "n_tickets", "latitude", "longitude",
                 F.coalesce("police_station", F.lit("UNKNOWN")).alias("police_station"),
             )
-        ).transform(shared)
+        ).transform(stored, "active-cells")
 
     @cached_property
     def active_counts(self) -> DataFrame:
         """Non-zero grid rows: slot counts of active cells (all on grid dates by definition)."""
-        return shared(self.slot_counts.join(self.active_cells.select("grid_cell"), "grid_cell", "left_semi"))
+        return stored(self.slot_counts.join(self.active_cells.select("grid_cell"), "grid_cell", "left_semi"), "slot-counts")
 
     @cached_property
     def grid_dates(self) -> DataFrame:
@@ -371,7 +372,7 @@ class TicketGrid:
         )
         out = self._grid_columns(rows, F.col("_count"), F.col("_sev"), carry=lags)
         hot = (F.col("violation_count") >= self._threshold()).cast("int").alias("is_hotspot")
-        return shared(out.where(self._active_rule()).select(*GRID_COLUMNS, *lags, hot))
+        return out.where(self._active_rule()).select(*GRID_COLUMNS, *lags, hot)
 
     @cached_property
     def calendar_lag_features(self) -> DataFrame:

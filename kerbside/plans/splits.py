@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.reuse import shared
+from kerbside.operators.reuse import stored
 
 
 def split_class_balance(features: DataFrame, split_date) -> DataFrame:
@@ -34,7 +34,7 @@ def training_rows(features: DataFrame, split_date) -> DataFrame:
 
 def balanced_weights(train: DataFrame, label: str = "is_hotspot") -> DataFrame:
     """Per-row weight n / (2 * n_class): the two classes then weigh the same in total."""
-    train = shared(train)
+    train = stored(train, "training-rows")
     per_class = train.groupBy(label).agg(F.count("*").alias("_n_c"))
     n = train.agg(F.count("*")).scalar()
     return train.join(per_class, label).select(
@@ -67,7 +67,7 @@ def expanding_folds(train: DataFrame, n_folds: int = 3) -> DataFrame:
     With n rows and s = n div (n_folds + 1), fold f tests positions
     [n - (k+1-f)s, n - (k-f)s) and trains on every earlier position.
     """
-    train = shared(train)
+    train = stored(train, "training-rows")
     positioned = time_positions(train)
     n = train.agg(F.count("*")).scalar()
     s = F.floor(n / F.lit(n_folds + 1))

@@ -1,12 +1,12 @@
 """A merge-on-read store of raw ticket versions, fed batch by batch.
 
 Applying a batch writes that batch's rows (latest version per id within the
-batch) to its own folder ``<root>/versions/batch=<id>`` and then a commit
-marker ``<root>/_applied/<id>``.  The current table is the latest version per
+batch) to its own folder ``<root>/versions/batch=<id>.<attempt>`` and then a commit
+marker ``<root>/_applied/<id>.<attempt>``.  The current table is the latest version per
 id over all committed batches, so
 
 * arrival order does not matter: the greatest ``updated_datetime`` wins;
-* applying a batch again rewrites the same folder with the same rows;
+* applying a committed batch again writes a new attempt; the old one counts until it is whole;
 * a stop between the data and the marker leaves the batch uncommitted, and
   the restarted run applies it again;
 * a restarted run skips batches whose marker exists.
@@ -39,37 +39,48 @@ class TicketStore:
         self._fs = self._path(self.root).getFileSystem(conf)
 
     # ---- commit markers ----------------------------------------------------------------
-    def _marker(self, batch_id: str):
-        return self._path(f"{self.root}/_applied/{batch_id}")
+    def _attempts(self) -> dict[str, int]:
+        """The valid attempt of each committed batch: the highest with a marker (a small listing)."""
+        folder = self._path(f"{self.root}/_applied")
+        found: dict[str, int] = {}
+        if self._fs.exists(folder):
+            for status in self._fs.listStatus(folder):
+                batch_id, _, attempt = status.getPath().getName().rpartition(".")
+                found[batch_id] = max(found.get(batch_id, 0), int(attempt))
+        return found
+
+    def _folder(self, batch_id: str, attempt: int) -> str:
+        return f"{self.root}/versions/batch={batch_id}.{attempt}"
 
     def applied(self) -> list[str]:
-        """Committed batch ids (a small listing of marker files)."""
-        folder = self._path(f"{self.root}/_applied")
-        if not self._fs.exists(folder):
-            return []
-        return sorted(st.getPath().getName() for st in self._fs.listStatus(folder))
+        """Committed batch ids."""
+        return sorted(self._attempts())
 
     def is_applied(self, batch_id: str) -> bool:
-        return self._fs.exists(self._marker(batch_id))
+        return batch_id in self._attempts()
 
     # ---- writing -------------------------------------------------------------------------
     def apply(self, batch_id: str, raw_batch: DataFrame, force: bool = False) -> bool:
-        """Merge one batch of raw export rows; returns False when it was already committed."""
-        if not force and self.is_applied(batch_id):
+        """Merge one batch of raw export rows; returns False when it was already committed.
+
+        With ``force`` a committed batch is written anew beside its valid version, which
+        stands until the new marker is there.
+        """
+        attempt = self._attempts().get(batch_id, 0)
+        if attempt and not force:
             return False
         rows = latest_by_key(raw_batch.select(*RAW_COLUMNS), ["id"], "updated_datetime")
-        rows.write.mode("overwrite").parquet(f"{self.root}/versions/batch={batch_id}")
-        out = self._fs.create(self._marker(batch_id), True)
-        out.close()
+        rows.write.mode("overwrite").parquet(self._folder(batch_id, attempt + 1))
+        self._fs.create(self._path(f"{self.root}/_applied/{batch_id}.{attempt + 1}"), True).close()
         return True
 
     # ---- reading -------------------------------------------------------------------------
     def versions(self) -> DataFrame:
         """All committed raw versions (uncommitted folders are ignored)."""
-        done = self.applied()
+        done = self._attempts()
         if not done:
             return self.spark.createDataFrame([], schemas.VIOLATIONS).select(*RAW_COLUMNS)
-        paths = [f"{self.root}/versions/batch={b}" for b in done]
+        paths = [self._folder(batch_id, attempt) for batch_id, attempt in sorted(done.items())]
         schema = schemas.VIOLATIONS
         return self.spark.read.schema(
             type(schema)([f for f in schema.fields if f.name != "remarks"])

@@ -45,10 +45,10 @@ class ValidationOutputs:
         )
 
     def _current(self) -> DataFrame:
-        try:
-            d = self.spark.read.schema(DECISION_SCHEMA + ", batch long").parquet(f"{self.root}/decisions")
-        except Exception:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/decisions")
+        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
             return self.spark.createDataFrame([], DECISION_SCHEMA)
+        d = self.spark.read.schema(DECISION_SCHEMA + ", batch long").parquet(f"{self.root}/decisions")
         return latest_by_key(d.drop("batch"), ["id"], "updated_datetime")
 
     def prepared(self) -> DataFrame:
