@@ -18,7 +18,7 @@ from kerbside.llm.jobs import rank_file, read_table
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not."""
     model = toxicity.train(toxicity.labelled_sample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
-    return docs.join(toxicity.score_documents(docs, model).where("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def good_examples(docs: DataFrame, labels: DataFrame, most: int = TARGET_DOCUMEN
     good = labels.where("quality = 1").select("doc_id")
     total = good.count()
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(total, 1)))
-    return docs.select("doc_id", "text").join(good.where(share), "doc_id", "left_semi").select("text")
+    return docs.select("doc_id", "text").join(F.broadcast(good.where(share)), "doc_id", "left_semi").select("text")
 
 
 def number_of_good(docs: DataFrame, labels: DataFrame) -> int:

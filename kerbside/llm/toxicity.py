@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.components import stored
 from kerbside.llm.words import ALPHANUMERIC, SPACED, byte_class, hashed_words, slices, text_bytes
 
 LETTERS = 3  # length of the shared subsequences
@@ -29,6 +30,7 @@ LEAST = 0.2  # weaker resemblance counts as none
 SHARED = 0.5  # of a landmark's pairs of letters, so many must occur in a word that resembles it
 LANDMARKS = 64
 LABELLED_DOCUMENTS = 20_000
+TRAINING_PARTS = 24  # tasks that read the labelled texts; their examples, a few numbers each, fit in one part
 
 _SENTENCE_END = ~byte_class([(c, c) for c in b".!?\n"])
 _KEPT = ALPHANUMERIC | ~SPACED
@@ -242,7 +244,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
                     yield pa.RecordBatch.from_arrays([part.column("label"), rows], ["label", "row"])
 
         rows = labelled.select("text", F.col("toxic").cast("double").alias("label")).mapInArrow(run, "label double, row array<double>")
-        return rows.select("label", array_to_vector("row").alias("features"), weight.alias("weight")).cache()
+        return rows.repartition(1).select("label", array_to_vector("row").alias("features"), weight.alias("weight")).cache()
 
     weights = None
     for _ in range(3):
@@ -259,10 +261,14 @@ def train(labelled: DataFrame) -> ToxicityModel:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
-    """(text, toxic) of the labelled documents: all, or about ``most`` chosen by a hash of their ids."""
+    """(text, toxic) of the labelled documents: all, or about ``most`` chosen by a hash of their ids.
+
+    So few ids are sent to every task, and the texts found are stored: training reads them often.
+    """
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     share = min(1.0, most / max(known.count(), 1))
-    return docs.select("doc_id", "text").join(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)), "doc_id").select("text", "toxic")
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").repartition(TRAINING_PARTS), "labelled")
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -279,5 +285,16 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that aren't more likely toxic than not, with all their columns, in one pass and without a shuffle."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(model.scores(part.column("text")) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def with_predictions(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
