@@ -22,6 +22,7 @@ from kerbside.llm.fm_index import FMIndex
 from kerbside.llm.words import ALPHANUMERIC, hashed_words, slices
 
 PHRASE_WORDS = 10
+SHARD_BYTES = 4 << 20  # text under one index
 SPANS = "array<struct<first: int, end: int>>"
 
 
@@ -121,7 +122,7 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, text: str = "text", b
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch, "text"):
+                for part in slices(batch, "text", SHARD_BYTES):
                     counts, spans, items = find_phrases(part.column("text"), shared.value, part.column("spans").to_pylist())
                     every = [sorted(new | set(old)) for new, old in zip(items, part.column("items").to_pylist(), strict=True)]
                     pairs = [[{"first": a, "end": b} for a, b in s] for s in spans]

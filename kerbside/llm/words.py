@@ -139,7 +139,7 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     return doc[order], value[order]
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most so many text bytes each (one row at least)."""
     sizes = np.array(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
     ends, at = np.cumsum(sizes), 0
