@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.config import DEFAULT, TASKS, VARIANTS
 from kerbside.ml import boards, importance, models, stacking, training, tuning
 from kerbside.plans import dashboard, evaluation, forecast, incidents, ingest, runs, splits
-from kerbside.operators.reuse import shared
+from kerbside.operators.reuse import shared, stored
 from kerbside.plans.grid import TicketGrid
 from kerbside.session import checkpoint_dir, scratch_path
 from kerbside.sources import readers
@@ -260,7 +260,7 @@ def station_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear trend plus weekday offsets per station, 30 days ahead with an 80% band."""
-    return forecast.trend_forecast(station_daily_counts(spark, base_dir), DEFAULT)
+    return forecast.trend_forecast(stored(station_daily_counts(spark, base_dir), "station-days"), DEFAULT)
 
 
 def weekday_mean_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

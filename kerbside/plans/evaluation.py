@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 KEY = ["row_id", "variant", "model"]
 GROUP = ["variant", "model"]
+SCORE_RANGES = 4096
 
 
 def dedupe(predictions: DataFrame) -> DataFrame:
@@ -66,15 +67,20 @@ def classification_metrics(preds: DataFrame) -> DataFrame:
 def roc_auc(preds: DataFrame) -> DataFrame:
     """Share of (positive, negative) pairs ordered correctly, ties half; 0.5 with one class.
 
-    Rows are first counted per distinct score, so the ordered pass runs over
-    a histogram, never over the rows.
+    Rows are first counted per distinct score.  Running sums go over ranges of
+    scores, then over the scores inside each range, so no task orders all
+    scores of a model.
     """
     hist = preds.groupBy(*GROUP, "prob_cls").agg(
         F.count_if(F.col("y_cls") == 1).alias("pos"), F.count_if(F.col("y_cls") != 1).alias("neg")
+    ).withColumn("_range", F.coalesce(F.floor(F.col("prob_cls") * SCORE_RANGES), F.lit(-1)))
+    lower = Window.partitionBy(*GROUP).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = hist.groupBy(*GROUP, "_range").agg(F.sum("neg").alias("_neg")).select(
+        *GROUP, "_range", F.coalesce(F.sum("_neg").over(lower), F.lit(0)).alias("_lower")
     )
-    w = Window.partitionBy(*GROUP).orderBy("prob_cls").rowsBetween(Window.unboundedPreceding, -1)
-    scored = hist.select(
-        "*", F.coalesce(F.sum("neg").over(w), F.lit(0)).alias("neg_below")
+    w = Window.partitionBy(*GROUP, "_range").orderBy("prob_cls").rowsBetween(Window.unboundedPreceding, -1)
+    scored = hist.join(ranges, [*GROUP, "_range"]).select(
+        "*", (F.col("_lower") + F.coalesce(F.sum("neg").over(w), F.lit(0))).alias("neg_below")
     )
     agg = scored.groupBy(*GROUP).agg(
         F.sum("pos").cast("bigint").alias("n_pos"),
