@@ -115,10 +115,24 @@ class Landmarks:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _overlapping_parts(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(letters, word, place in ``text``) of each part of the words from ``start`` to ``end``, at most ``WIDTH`` letters long."""
+    step = WIDTH // 2
+    pieces = 1 + np.maximum(0, -(-(end - start - WIDTH + 1) // step))
+    word = np.repeat(np.arange(len(start)), pieces)
+    turn = np.arange(len(word)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin = start[word] + turn * step - 1
+    at = begin[:, None] + np.arange(WIDTH)
+    inside = (at >= start[word][:, None]) & (at < end[word][:, None])
+    letters = np.where(inside, _LOWER[text[np.clip(at, 0, max(0, len(text) - 1))]] if len(text) else 0, 0).astype(np.uint8)
+    letters[turn == 0, 0] = _START
+    return letters, word, begin
+
+
 def _word_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(distinct words' letters, index of each occurrence, its sentence, document of each sentence).
 
-    Only letters and digits count; three and more single characters in a row are one word.
+    Only letters and digits count; three and more single characters in a row in one document are one word.
     """
     raw, offsets = text_bytes(texts)
     ends = _SENTENCE_END[raw]
@@ -130,16 +144,7 @@ def _word_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     found = hashed_words(plain, SPACED)
     sentence = sentence_of[kept[found.start]] if len(found.start) else np.zeros(0, np.int64)
     _, first, which = np.unique(found.hash, return_index=True, return_inverse=True)
-    length = (found.end - found.start)[first]
-    step = WIDTH // 2
-    pieces = 1 + np.maximum(0, -(-(length - WIDTH + 1) // step))
-    word = np.repeat(np.arange(len(first)), pieces)
-    turn = np.arange(len(word)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begin = found.start[first][word] + turn * step - 1
-    at = begin[:, None] + np.arange(WIDTH)
-    inside = (at >= found.start[first][word][:, None]) & (at < found.end[first][word][:, None])
-    letters = np.where(inside, _LOWER[found.bytes[np.clip(at, 0, max(0, len(found.bytes) - 1))]] if len(found.bytes) else 0, 0).astype(np.uint8)
-    letters[turn == 0, 0] = _START
+    letters, word, _ = _overlapping_parts(found.bytes, found.start[first], found.end[first])
 
     # occurrences of distinct words, then of their further pieces
     order = np.argsort(which, kind="stable")
@@ -149,13 +154,15 @@ def _word_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     spot = np.arange(reps.sum()) - np.repeat(np.cumsum(reps) - reps, reps) + np.repeat(starts[word], reps)
     part, where = np.repeat(np.arange(len(word)), reps), sentence[order[spot]]
 
-    single = found.end - found.start == 1
-    edge = np.flatnonzero(np.diff(np.concatenate([[0], single, [0]])))
-    spelled = [(a, b) for a, b in zip(edge[::2].tolist(), edge[1::2].tolist(), strict=True) if b - a >= 3]
-    if spelled:
-        extra = _letters([found.bytes[found.start[a:b]].tobytes() for a, b in spelled])
-        part = np.concatenate([part, len(letters) + np.arange(len(spelled))])
-        where = np.concatenate([where, sentence[[a for a, _ in spelled]]])
+    # neighbouring single characters of one document, joined
+    single = np.flatnonzero(found.end - found.start == 1)
+    begins = np.flatnonzero((np.diff(single, prepend=-2) != 1) | (np.diff(found.doc[single], prepend=-1) != 0))
+    stops = np.append(begins[1:], len(single))
+    long = stops - begins >= 3
+    if long.any():
+        extra, run, begin = _overlapping_parts(found.bytes[found.start[single]], begins[long], stops[long])
+        part = np.concatenate([part, len(letters) + np.arange(len(extra))])
+        where = np.concatenate([where, sentence[single[np.maximum(begin, begins[long][run])]]])
         letters = np.concatenate([letters, extra])
     return letters, part, where, np.searchsorted(offsets, np.flatnonzero(ends), "right") - 1
 

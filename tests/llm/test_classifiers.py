@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from kerbside.llm import quality, toxicity
@@ -29,6 +30,15 @@ def test_held_out_insults_are_found_in_other_spellings(spark, labelled):
     assert [r["score"] >= 0.5 for r in odd.orderBy("doc_id").collect()] == [True, True, True, False, False, False]
 
 
+def test_spelled_words_are_read_to_their_end_and_within_one_document():
+    landmarks = toxicity.Landmarks.of(["blockhead"])
+    nearest = lambda *texts: {int(d): round(float(f[0]), 2) for d, f in zip(*toxicity.sentence_features(pa.array(texts), landmarks), strict=True)}
+    # made-up insults, spelled out
+    assert nearest("kaba", "y o u a r e a c o m p l e t e b l o c k h e a d")[1] >= 0.5
+    assert nearest("y o u", "b l o c k h e a d") == {1: 1.0}
+    assert nearest("b l o c k", "h e a d") == nearest("b l o c k", "kaba")
+
+
 def test_without_toxic_labels_nothing_is_toxic(labelled):
     model = toxicity.train(labelled.where("toxic = 0").select("text", "toxic"))
     assert toxicity.score_documents(labelled, model).where("score >= 0.5").count() == 0
