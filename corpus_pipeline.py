@@ -23,8 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the sample of documents that is like those labelled as good."""
-    good = quality.good_documents(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return quality.good_rows(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

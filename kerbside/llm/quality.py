@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.components import stored
@@ -64,22 +64,29 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log(target_p) - np.log(raw_p)
 
 
-def weighted(docs: DataFrame, ratios: np.ndarray, seed: int) -> DataFrame:
-    """(doc_id, log_weight, key) per document: its log importance weight, and the same with Gumbel noise.
+def log_weights(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
+    """The log importance weight of each text; 0 without words."""
+    row, bucket = hashed_grams(texts)
+    return np.bincount(row, ratios[bucket], len(texts)) / (np.bincount(row, minlength=len(texts)) + SHORT_GRAMS) * TEXT_GRAMS
 
-    The noise depends on the seed and doc_id alone.  A text without words weighs 0 in logs.
-    """
+
+def gumbel_noise(seed: int) -> Column:
+    """Noise that depends on the seed and doc_id alone; documents without an id have that of their text."""
+    chance = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    return -F.log(-F.log((F.shiftrightunsigned(chance, 11) + F.lit(0.5)) / F.lit(2.0**53)))
+
+
+def weighted(docs: DataFrame, ratios: np.ndarray, seed: int) -> DataFrame:
+    """(doc_id, log_weight, key) per document: its log importance weight, and the same with Gumbel noise."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                row, bucket = hashed_grams(part.column("text"))
-                mean = np.bincount(row, ratios[bucket], len(part)) / (np.bincount(row, minlength=len(part)) + SHORT_GRAMS)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(mean * TEXT_GRAMS)], ["doc_id", "log_weight"])
+                weights = log_weights(part.column("text"), ratios)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(weights), pa.array(weights + part.column("noise").to_numpy())], ["doc_id", "log_weight", "key"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    return docs.select("doc_id", "text").mapInArrow(weigh, f"doc_id {kind}, log_weight double").withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
+    return docs.select("doc_id", "text", gumbel_noise(seed).alias("noise")).mapInArrow(weigh, f"doc_id {kind}, log_weight double, key double")
 
 
 def top_threshold(keys: DataFrame, k: int) -> float:
@@ -108,11 +115,32 @@ def importance_sample(docs: DataFrame, target: DataFrame, keep: int, seed: int =
     empty or blank text has the log weight 0.  Documents with the same key as the last
     one drawn (repeated rows) come too.  With ``keep`` 0 or no documents the result is empty.
     """
+    _, keys, least = _draw(docs, target, keep, seed)
+    return keys.where(F.col("key") >= least)
+
+
+def _draw(docs: DataFrame, target: DataFrame, keep: int, seed: int) -> tuple[np.ndarray, DataFrame, float]:
+    """The log ratios, the keys of all documents, and the least key that is drawn."""
     ratios = log_ratios(gram_counts(target), gram_counts(docs))
     keys = stored(weighted(docs, ratios, seed), "weights")
-    if keep < 1 or keys.isEmpty():
-        return keys.limit(0)
-    return keys.where(F.col("key") >= top_threshold(keys, keep))
+    return ratios, keys, float("inf") if keep < 1 or keys.isEmpty() else top_threshold(keys, keep)
+
+
+def sampled_rows(docs: DataFrame, target: DataFrame, keep: int, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` that ``importance_sample`` draws, with all their columns.
+
+    Each row is weighed again instead of looked up by its id, so ids may be null or repeated.
+    """
+    ratios, _, least = _draw(docs, target, keep, seed)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                noise = part.column(part.num_columns - 1).to_numpy()
+                drawn = log_weights(part.column("text"), ratios) + noise >= least
+                yield part.select(list(range(part.num_columns - 1))).filter(pa.array(drawn))
+
+    return docs.select("*", gumbel_noise(seed).alias("noise")).mapInArrow(choose, docs.schema)
 
 
 def good_examples(docs: DataFrame, labels: DataFrame, most: int = TARGET_DOCUMENTS) -> DataFrame:
@@ -133,3 +161,8 @@ def number_of_good(docs: DataFrame, labels: DataFrame) -> int:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The sample of ``docs`` that is like its documents labelled as good, of the size that the labels suggest."""
     return importance_sample(docs, good_examples(docs, labels), number_of_good(docs, labels))
+
+
+def good_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``good_documents`` with all the columns of ``docs``."""
+    return sampled_rows(docs, good_examples(docs, labels), number_of_good(docs, labels))
