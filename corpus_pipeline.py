@@ -27,9 +27,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near-duplicates keep one row: that with the smallest id, one without an id only if none has any.
+
+    The rows are stored with a number each, as ids may be null or repeated.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = stored(docs.select(F.struct("*").alias("document"), place.alias("place")), "numbered")
+    groups = jaccard_join.near_duplicate_groups(rows, "place", "document.text")
+    first = groups.where("place.number = component_id.number").select("place.number")
+    return rows.join(first, F.col("place.number") == F.col("number"), "left_semi").select("document.*")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,3 +10,12 @@ def test_clean_documents_without_an_id_pass_the_quality_stage(spark, tmp_path):
     kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert {r["n_chars"] for r in kept.where("doc_id is null").collect()} >= {201, 203, 205, 207, 209}
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, other = (" ".join(f"{a}{i}" for i in range(40)) for a in ("ka", "lo"))
+    rows = [(7, one, 0), (3, one + " more", 1), (3, one + " more", 2), (3, other, 3), (None, one, 4), (None, other, 5)]
+    rows += [(None, "a text of its own without id", 6), (None, None, 7), (8, "", 8), (8, "", 9)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars int").coalesce(1), "")
+    assert kept.columns == ["doc_id", "text", "n_chars"]
+    assert sorted(r["n_chars"] for r in kept.collect()) == [1, 3, 6, 7, 8, 9]
