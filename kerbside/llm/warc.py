@@ -72,10 +72,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         pages.select("page_id", digest)
         .join(firsts.where("copies > 1"), "digest")
         .where("page_id > first")
-        .select("page_id", F.col("digest").alias("digest_again"), "first")
+        .select("page_id", "digest", "first")
         .distinct()
     )
-    rows = pages.select("page_id", "url", html.alias("html"), digest).join(again, ["page_id"], "left").where("digest_again is null or digest_again = digest")
+    rows = pages.select("page_id", "url", html.alias("html"), digest).join(again, ["page_id", "digest"], "left")
     at = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

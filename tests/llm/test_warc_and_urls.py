@@ -47,6 +47,13 @@ def test_equal_payloads_are_stored_once(spark):
     assert [(r["record_type"], r["payload_digest"]) for r in got if r["page_id"] == 2] == [("response", warc.payload_digest("é".encode()))] * 2
 
 
+def test_pages_with_one_id_and_several_payloads_are_all_stored(spark):
+    rows = [(1, "u", "a"), (2, "u", "a"), (2, "u", "b")]
+    got = warc.archive_catalogue(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    digest = {text: warc.payload_digest(text.encode()) for text in "ab"}
+    assert sorted((r["page_id"], r["record_type"], r["payload_digest"]) for r in got) == sorted([(1, "response", digest["a"]), (2, "revisit", digest["a"]), (2, "response", digest["b"])])
+
+
 def test_longest_rule_wins_and_the_rest_is_judged(spark):
     cases = {
         "http://A.Example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
