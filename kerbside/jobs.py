@@ -409,15 +409,19 @@ def neural_hotspot_classifier(spark: SparkSession, base_dir: str, run_root: str
 
 
 def feature_importance(spark: SparkSession, base_dir: str, run_root: str | None = None,
-                       families=("random_forest",), overrides: dict | None = None) -> DataFrame:
-    """Built-in and permutation importance of the base-variant forests of both tasks."""
+                       families=models.TREE_FAMILIES, overrides: dict | None = None) -> DataFrame:
+    """Built-in and permutation importance of every tree family for both tasks and feature variants.
+
+    Models that the run folder already holds are reused.
+    """
     runs = _training_folder(spark, run_root)
-    features = training_features(spark, base_dir, runs, "base")
     cached = _cached_tuning(spark, base_dir)
-    for task in TASKS:
-        training.train_tree_families(runs, features, "base", task, DEFAULT.split_date, DEFAULT.seed,
-                                     families=families, cached=cached, param_overrides=overrides)
-    return importance.feature_importance(runs, {"base": features}, DEFAULT.split_date, DEFAULT.seed)
+    features = {variant: training_features(spark, base_dir, runs, variant) for variant in VARIANTS}
+    for variant in VARIANTS:
+        for task in TASKS:
+            training.train_tree_families(runs, features[variant], variant, task, DEFAULT.split_date, DEFAULT.seed,
+                                         families=families, cached=cached, param_overrides=overrides)
+    return importance.feature_importance(runs, features, DEFAULT.split_date, DEFAULT.seed)
 
 
 def hyperparameter_search(spark: SparkSession, base_dir: str, run_root: str | None = None,

@@ -123,9 +123,9 @@ def test_stacked_and_neural(spark, sf, run_root):
 
 def test_feature_importance(spark, sf, run_root):
     imp = jobs.feature_importance(spark, sf, run_root, overrides=SMALL)
-    n_features = len(training.feature_columns("base"))
-    counts = imp.groupBy("task", "model").count().collect()
-    assert {r["count"] for r in counts} == {n_features}
+    counts = {(r["variant"], r["task"], r["model"]): r["count"] for r in imp.groupBy("variant", "task", "model").count().collect()}
+    assert counts == {(v, t, m): len(training.feature_columns(v)) for v in ("base", "enhanced")
+                      for t in ("regression", "classification") for m in models.TREE_FAMILIES}
     assert imp.where("builtin_rank < 1 or permutation_rank < 1").count() == 0
 
 
