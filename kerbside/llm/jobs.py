@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import decontamination, jaccard_join, packing, quality, sharding, toxicity, urls, warc
+from kerbside.llm import decontamination, exact_dedup, jaccard_join, packing, quality, sharding, toxicity, urls, warc
 from kerbside.session import hand_over_in_small_batches, scratch_path
 from kerbside.sources.readers import table_path
 
@@ -23,6 +23,11 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return sharding.shard_listing(sharding.write_shards(docs, scratch_path(spark, "shards")))
 
 
+def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the one that stays of those with its text."""
+    return exact_dedup.exact_duplicates(read_table(spark, base_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the group of near-duplicates that it belongs to."""
     return jaccard_join.near_duplicate_groups(read_table(spark, base_dir, "documents"))
