@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import DEFAULT, TASKS, VARIANTS
 from kerbside.ml import boards, importance, models, stacking, training, tuning
-from kerbside.plans import dashboard, evaluation, forecast, incidents, ingest, runs, splits
+from kerbside.plans import dashboard, evaluation, forecast, incidents, ingest, runs, splits, zones
 from kerbside.operators.reuse import shared, stored
 from kerbside.plans.grid import TicketGrid
 from kerbside.session import checkpoint_dir, scratch_path
-from kerbside.sources import readers
+from kerbside.sources import csv_exports, readers
 
 
 def _prepared(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,6 +37,18 @@ def ingest_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest_incidents(readers.read_incidents(spark, base_dir))
 
 
+def ingest_csv_exports(spark: SparkSession, exports: str, out: str | None = None) -> DataFrame:
+    """Prepared tickets, with remarks, from the CSV files in ``<exports>/violations`` and ``<exports>/incidents``.
+
+    Writes ``tickets`` and ``incidents`` to the folder ``out``, a fresh one in the scratch folder if none is given.
+    """
+    out = out or scratch_path(spark, "csv-ingest")
+    tickets, events = (readers.with_null_tokens(csv_exports.read_csv(spark, f"{exports}/{name}", name)) for name in ("violations", "incidents"))
+    ingest.ingest_violations(tickets, extra=("remarks",)).write.parquet(f"{out}/tickets")
+    ingest.ingest_incidents(events).write.parquet(f"{out}/incidents")
+    return spark.read.parquet(f"{out}/tickets")
+
+
 def ticket_severity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loader severity of every ticket (latest version, any status)."""
     return ingest.ticket_severities(readers.read_violations(spark, base_dir))
@@ -164,6 +176,16 @@ def enrich_with_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return incidents.enrich(lag_features(spark, base_dir), ingest_incidents(spark, base_dir))
 
 
+def tickets_near_incidents(spark: SparkSession, base_dir: str, radius_km: float = 0.5) -> DataFrame:
+    """Tickets around each incident while it lasted, against the same hours a week before."""
+    return incidents.tickets_near(ingest_incidents(spark, base_dir), _prepared(spark, base_dir), radius_km)
+
+
+def hotspot_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Touching hotspot cells joined into zones, with their tickets and peak time."""
+    return zones.hotspot_zones(lag_features(spark, base_dir))
+
+
 # ---- splits ------------------------------------------------------------------------------
 def split_class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, positives, negatives and boosted-model class weight per side of the split date."""
@@ -252,6 +274,11 @@ def filter_value_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.filter_value_lists(_dashboard_rows(spark, base_dir))
 
 
+def dashboard_filter_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's ticket figures for every choice of vehicle type, weekday and hour, and all totals."""
+    return dashboard.filter_cube(_dashboard_rows(spark, base_dir))
+
+
 # ---- forecasts ---------------------------------------------------------------------------
 def station_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approved in-box tickets per station and day."""

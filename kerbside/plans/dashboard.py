@@ -250,3 +250,32 @@ def filter_value_lists(tickets: DataFrame) -> DataFrame:
     ).select("_e.*").where(F.col("value").isNotNull()).distinct()
     w = Window.partitionBy("list_name").orderBy(F.col("value").cast("binary"))
     return lists.select("list_name", (F.row_number().over(w) - 1).cast("int").alias("position"), "value")
+
+
+def filter_cube(tickets: DataFrame) -> DataFrame:
+    """The ticket figures of every filter choice: vehicle type ('ALL' = any), weekday and hour (-1 = any).
+
+    Tickets without a readable time are left out, as the filters do.  The tickets are first counted by
+    type, weekday, hour, station and cell; only these counts are added up for the totals.
+    """
+    base = tickets.where("dow is not null").groupBy("vehicle_type", "dow", "hour", "police_station", "grid_cell").agg(
+        F.count("*").alias("n"), F.sum("severity").alias("severity")
+    )
+    own = F.when(F.col("vehicle_type") != "ALL", F.col("vehicle_type"))
+    choices = (
+        base.withColumn("vehicle_type", F.explode(F.array_compact(F.array(F.lit("ALL"), own))))
+        .withColumn("dow", F.explode(F.array(F.lit(-1), F.col("dow"))))
+        .withColumn("hour", F.explode(F.array(F.lit(-1), F.col("hour"))))
+    )
+    choice = ["vehicle_type", "dow", "hour"]
+    places = choices.groupBy(*choice, "police_station", "grid_cell").agg(F.sum("n").alias("n"), F.sum("severity").alias("severity"))
+    places = stored(places, "filter-places")
+    cells = places.groupBy(*choice, "grid_cell").agg(F.sum("n").alias("n"), F.sum("severity").alias("severity")).groupBy(*choice).agg(
+        F.sum("n").alias("n_tickets"), F.count("*").alias("n_cells"), F.sum("severity").alias("severity_sum")
+    )
+    stations = places.where("police_station is not null").groupBy(*choice, "police_station").agg(F.sum("n").alias("n"))
+    top = stations.groupBy(*choice).agg(F.min(F.struct((-F.col("n")).alias("fewer"), "police_station")).alias("top"))
+    return cells.join(top, choice, "left").select(
+        *choice, "n_tickets", "n_cells", "severity_sum",
+        F.col("top.police_station").alias("top_station"), F.coalesce(-F.col("top.fewer"), F.lit(0)).cast("bigint").alias("top_station_tickets"),
+    )

@@ -47,12 +47,12 @@ def with_ticket_fields(tickets: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def ingest_violations(raw: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """The prepared ticket table: latest versions with coordinates and time text, typed fields added."""
+def ingest_violations(raw: DataFrame, s: Settings = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The prepared ticket table: latest versions with coordinates and time text, typed fields and ``extra`` raw columns added."""
     kept = latest_tickets(raw).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("created_datetime").isNotNull()
     )
-    return with_ticket_fields(kept, s).select(*TICKET_COLUMNS)
+    return with_ticket_fields(kept, s).select(*TICKET_COLUMNS, *extra)
 
 
 def dropped_ticket_counts(raw: DataFrame) -> DataFrame:

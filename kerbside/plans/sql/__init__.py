@@ -37,8 +37,9 @@ def load(name: str) -> str:
     body = _INCLUDE.sub("", body).strip()
     if not ctes:
         return body
-    if body.upper().startswith("WITH "):
-        return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
+    for start in ("WITH RECURSIVE ", "WITH "):
+        if body.upper().startswith(start):
+            return start + ",\n".join(ctes) + ",\n" + body[len(start):]
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
