@@ -1,117 +1,87 @@
 """Exact nearest-neighbour search between two point sets without an all-pairs join.
 
-Points are placed in square buckets of ``g`` degrees.  Each query point is
-compared only with target points in its own and the 8 surrounding buckets.
-The answer is certain when the best distance found is smaller than a lower
-bound on the distance to anything outside that 3x3 block; uncertain query
-points move on to the next, coarser level.  The last level puts every target
-in one bucket, so every query gets an exact answer and the work done is
-local pairs only, except for query points that have no target within several
-rings (few in practice).
+The targets' area is cut into 8 x 8 cells, each of these again, and so on, as often as their
+number asks for.  The cuts are quantiles of the targets' coordinates, so no row or column of the
+last cells holds more than about the square root of all targets, however they cluster.  Every query point goes down from the whole area.  At each level it meets
+the parts of the cells it is left with.  Of each part two bounds are known: no target in it is
+closer than its bounding box, and one of its targets is a known point.  Parts that are
+further away than the closest known point are dropped.  In the last cells the distances are
+exact.  So a query compares itself with a few dozen cells a level, however far away it
+lies and however many targets there are.
+
+Bounds are compared as straight lines through the earth, which order points as the
+distances on its surface do, at the poles and the date line too.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import haversine_km
+from kerbside.operators.reuse import stored
 
-# Bucket sizes in degrees, finest first; the last one holds the whole globe.
-DEFAULT_LEVELS = (0.01, 0.16, 720.0)
-
-_NEIGHBOURS = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]
-
-
-def _outside_lower_bound_km(lat: F.Column, lon: F.Column, g: float, radius_km: float) -> F.Column:
-    """Smallest possible distance from (lat, lon) to any point outside its 3x3 bucket block."""
-    bi = F.floor(lat / g)
-    bj = F.floor(lon / g)
-    lat_lo, lat_hi = (bi - 1) * g, (bi + 2) * g
-    lon_lo, lon_hi = (bj - 1) * g, (bj + 2) * g
-    gap_lat = F.least(lat - lat_lo, lat_hi - lat)
-    gap_lon = F.least(lon - lon_lo, lon_hi - lon)
-    by_lat = F.lit(radius_km) * F.radians(gap_lat)
-    band_lo = F.greatest(lat_lo, F.lit(-90.0))
-    band_hi = F.least(lat_hi, F.lit(90.0))
-    min_cos = F.greatest(F.least(F.cos(F.radians(band_lo)), F.cos(F.radians(band_hi))), F.lit(0.0))
-    half = F.least(F.radians(gap_lon) / 2, F.lit(math.pi / 2))
-    by_lon = F.lit(2.0 * radius_km) * F.asin(F.least(min_cos * F.sin(half), F.lit(1.0)))
-    return F.least(by_lat, by_lon)
-
-
-def nearest_target(
-    queries: DataFrame,
-    targets: DataFrame,
-    query_key: str,
-    target_key: str,
-    radius_km: float,
-    levels=DEFAULT_LEVELS,
-) -> DataFrame:
-    """For each query point, the nearest target and its haversine distance.
+CUTS = 8
+# One part in a million million of the earth's radius, far below any coordinate's precision.
+_TOLERANCE = 1e-12
+_AXES = ("x", "y", "z")
+
+
+def _on_sphere(lat: Column, lon: Column) -> list[Column]:
+    """The point's position with the earth's radius as 1."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return [(F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")]
 
-    ``queries`` has (query_key, latitude, longitude); ``targets`` has
-    (target_key, latitude, longitude).  Equal distances go to the smallest
-    target key.  Query points with no target at all get nulls.
-    Output: (query_key, distance_km, nearest).
 
-    Both inputs are point tables (cells, junctions) and each level's verdict
-    is one row per query point, so they are persisted: later levels read
-    them instead of re-running the plans that produced them (a lost block
-    is recomputed from its lineage).
+def _length(parts: list[Column]) -> Column:
+    return F.sqrt(sum((p * p for p in parts), F.lit(0.0)))
+
+
+def nearest_target(queries: DataFrame, targets: DataFrame, query_key: str, target_key: str, radius_km: float) -> DataFrame:
+    """For each query point, the nearest target and its haversine distance.
+
+    ``queries`` has (query_key, latitude, longitude), with distinct keys; ``targets`` has
+    (target_key, latitude, longitude).  Equal distances go to the smallest target key.
+    Targets without a position are ignored.  Query points get nulls if they have no
+    position or there is no target.  Output: (query_key, distance_km, nearest).
     """
-    q0 = queries.select(
-        query_key, F.col("latitude").alias("_qlat"), F.col("longitude").alias("_qlon")
-    ).persist()
-    t0 = (
-        targets.select(
-            F.col(target_key).alias("_tkey"), F.col("latitude").alias("_tlat"), F.col("longitude").alias("_tlon")
-        )
-        .where(F.col("_tlat").isNotNull() & F.col("_tlon").isNotNull())
-        .persist()
-    )
+    points = targets.select(F.col(target_key).alias("target"), F.col("latitude").alias("t_lat"), F.col("longitude").alias("t_lon"))
+    points = stored(points.where("t_lat is not null and t_lon is not null"), "targets")
+    total = points.count()
+    asked = queries.select(F.col(query_key).alias("query"), F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
+    if not total:
+        return asked.select(F.col("query").alias(query_key), F.lit(None).cast("double").alias("distance_km"), F.lit(None).cast(points.schema["target"].dataType).alias("nearest"))
 
-    found = []
-    remaining = q0
-    for level, g in enumerate(levels):
-        last = level == len(levels) - 1
-        qb = remaining.select(
-            "*",
-            F.explode(
-                F.array(*[
-                    F.struct(
-                        (F.floor(F.col("_qlat") / g) + di).alias("_bi"),
-                        (F.floor(F.col("_qlon") / g) + dj).alias("_bj"),
-                    )
-                    for di, dj in _NEIGHBOURS
-                ])
-            ).alias("_b"),
-        ).select(query_key, "_qlat", "_qlon", "_b._bi", "_b._bj")
-        tb = t0.select("*", F.floor(F.col("_tlat") / g).alias("_bi"), F.floor(F.col("_tlon") / g).alias("_bj"))
-        dist = haversine_km(F.col("_qlat"), F.col("_qlon"), F.col("_tlat"), F.col("_tlon"), radius_km)
-        best = (
-            qb.join(tb, ["_bi", "_bj"])
-            .groupBy(query_key, "_qlat", "_qlon")
-            .agg(F.min(F.struct(dist.alias("d"), F.col("_tkey").alias("k"))).alias("_best"))
+    depth = max(1, math.ceil(math.log(total, CUTS * CUTS)))
+    n = CUTS**depth
+    cuts = dict(zip(("t_lat", "t_lon"), points.approxQuantile(["t_lat", "t_lon"], [i / n for i in range(1, n)], 0.25 / n), strict=True))
+    place = lambda at: F.size(F.filter(F.lit(cuts[at]), lambda cut: cut <= F.col(at))).cast("long")
+    placed = points.select("target", *_on_sphere(F.col("t_lat"), F.col("t_lon")), "t_lat", "t_lon", place("t_lat").alias("last_row"), place("t_lon").alias("last_column"))
+
+    def cell(level: int) -> list[Column]:
+        """Row and column of a target's cell among CUTS ** level rows and columns."""
+        return [F.expr(f"last_{c} div {CUTS ** (depth - level)}").alias(c) for c in ("row", "column")]
+
+    left = asked.where("q_lat is not null and q_lon is not null").select("*", *_on_sphere(F.col("q_lat"), F.col("q_lon")), F.lit(0).cast("long").alias("up_row"), F.lit(0).cast("long").alias("up_column"))
+    for level in range(1, depth + 1):
+        boxes = placed.groupBy(*cell(level)).agg(
+            *[F.min(a).alias(f"{a}_low") for a in _AXES], *[F.max(a).alias(f"{a}_high") for a in _AXES], F.min(F.struct(*_AXES)).alias("known")
+        )
+        boxes = boxes.select("*", F.expr(f"row div {CUTS}").alias("up_row"), F.expr(f"column div {CUTS}").alias("up_column"))
+        boxes = F.broadcast(boxes) if level <= 2 else boxes  # at most CUTS ** 4 rows
+        closest = _length([F.greatest(F.col(f"{a}_low") - F.col(a), F.col(a) - F.col(f"{a}_high"), F.lit(0.0)) for a in _AXES])
+        surely = _length([F.col(f"known.{a}") - F.col(a) for a in _AXES])
+        met = left.join(boxes, ["up_row", "up_column"]).select("query", "q_lat", "q_lon", *_AXES, "row", "column", closest.alias("closest"), surely.alias("surely"))
+        left = (
+            met.withColumn("surely", F.min("surely").over(Window.partitionBy("query")))
+            .where(F.col("closest") <= F.col("surely") + _TOLERANCE)
+            .select("query", "q_lat", "q_lon", *_AXES, F.col("row").alias("up_row"), F.col("column").alias("up_column"))
         )
-        if last:
-            found.append(best.select(query_key, "_best"))
-            break
-        bound = _outside_lower_bound_km(F.col("_qlat"), F.col("_qlon"), g, radius_km)
-        judged = remaining.join(best, [query_key, "_qlat", "_qlon"], "left").select(
-            query_key, "_qlat", "_qlon", "_best",
-            F.coalesce(F.col("_best.d") < bound - F.lit(1e-9), F.lit(False)).alias("_certain"),
-        ).persist()
-        found.append(judged.where("_certain").select(query_key, "_best"))
-        remaining = judged.where(~F.col("_certain")).select(query_key, "_qlat", "_qlon")
-
-    answers = found[0]
-    for part in found[1:]:
-        answers = answers.unionByName(part)
-    return q0.select(query_key).join(answers, query_key, "left").select(
-        query_key,
-        F.col("_best.d").alias("distance_km"),
-        F.col("_best.k").alias("nearest"),
+    last = placed.select("target", "t_lat", "t_lon", F.col("last_row").alias("up_row"), F.col("last_column").alias("up_column"))
+    distance = haversine_km(F.col("q_lat"), F.col("q_lon"), F.col("t_lat"), F.col("t_lon"), radius_km)
+    best = left.join(last, ["up_row", "up_column"]).groupBy("query").agg(F.min(F.struct(distance.alias("d"), "target")).alias("best"))
+    return asked.select("query").join(best, "query", "left").select(
+        F.col("query").alias(query_key), F.col("best.d").alias("distance_km"), F.col("best.target").alias("nearest")
     )

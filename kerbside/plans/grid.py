@@ -233,14 +233,14 @@ class TicketGrid:
     # ---- dense grid -----------------------------------------------------------------------
     @cached_property
     def cell_features(self) -> DataFrame:
-        """Every per-cell column of the grid (one row per active cell)."""
+        """Every per-cell column of the grid (one row per active cell), written once for the plans that join it."""
         return (
             self.active_cells.select("grid_cell", "latitude", "longitude", "police_station")
             .join(self.station_codes, "police_station", "left")
             .join(self.station_daily_average, "police_station", "left")
             .join(self.cell_priors.drop("cell_total"), "grid_cell", "left")
             .join(self.nearest_junction.drop("nearest_junction"), "grid_cell", "left")
-        )
+        ).transform(stored, "cell-features")
 
     @cached_property
     def slot_calendar(self) -> Column:
