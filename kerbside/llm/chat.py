@@ -79,6 +79,12 @@ def fingerprint(paths: Column) -> Column:
     return F.xxhash64(F.array_join(paths, "\n"))
 
 
+def layout_of(paths: Column) -> Column:
+    """The name of the layout whose fingerprint the sorted field paths have; null if none has it."""
+    known = [(fingerprint(F.array(*map(F.lit, layout_paths(layout)))), F.lit(name)) for name, layout in LAYOUTS.items()]
+    return F.try_element_at(F.create_map(*[part for pair in known for part in pair]), fingerprint(paths))
+
+
 def _turns(record: Column, layout: dict) -> Column:
     def turn(role: Column, text: Column) -> Column:
         role = F.coalesce(role, F.lit(""))
@@ -96,27 +102,24 @@ def turns_of_json(records: DataFrame, record: str = "record") -> DataFrame:
 
     A record that is null, isn't valid JSON or has an unknown fingerprint keeps its row, with both null.
     """
-    print_of = fingerprint(_json_paths(F.col(record)))
-    names, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role: string, text: string>>")
+    turns = F.lit(None).cast("array<struct<role: string, text: string>>")
     for name, layout in LAYOUTS.items():
-        known = F.col("_fingerprint") == fingerprint(F.array(*map(F.lit, layout_paths(layout))))
-        names = F.when(known, name).otherwise(names)
-        turns = F.when(known, _turns(F.from_json(record, _layout_schema(layout)), layout)).otherwise(turns)
-    return records.withColumn("_fingerprint", print_of).withColumns({"layout": names, "turns": turns}).drop("_fingerprint")
+        turns = F.when(F.col("layout") == name, _turns(F.from_json(record, _layout_schema(layout)), layout)).otherwise(turns)
+    return records.withColumn("layout", layout_of(_json_paths(F.col(record)))).withColumn("turns", turns)
 
 
 def turns_of_table(records: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` and ``turns`` of a table whose other columns have one of the known layouts.
 
-    An unknown layout raises ValueError with the paths found.
+    The fingerprint of the table's own schema selects the mapping; an unknown one raises ValueError with the paths found.
     """
     schema = StructType([f for f in records.schema.fields if f.name not in keep])
     paths = schema_paths(schema)
-    layout = next((x for x in LAYOUTS.values() if layout_paths(x) == paths), None)
-    if layout is None:
+    name = records.sparkSession.range(1).select(layout_of(F.array(*map(F.lit, paths)))).first()[0]
+    if name is None:
         raise ValueError(f"no mapping for records with the fields {paths}")
     record = F.struct(*[F.col(f"`{f.name}`") for f in schema.fields])
-    return records.select(*keep, _turns(record, layout).alias("turns"))
+    return records.select(*keep, _turns(record, LAYOUTS[name]).alias("turns"))
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:

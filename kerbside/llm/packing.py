@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from kerbside.llm.components import stored
 from kerbside.llm.words import slices
@@ -33,6 +35,9 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # how the vocabulary's texts are cut before byte pairs are merged
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# longer runs of white space are too much for the fast tokenizer's pattern
+LONG_SPACES = 100_000
+
 
 @cache
 def vocabulary(path: str) -> tiktoken.Encoding:
@@ -42,6 +47,19 @@ def vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@cache
+def patient_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary from the JSON file beside its rank file: slower, but good for any text."""
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def token_ids(text: str, ranks: str) -> np.ndarray:
+    """The ids of a whole text."""
+    if len(text) > LONG_SPACES and re.search(rf"\s{{{LONG_SPACES}}}", text):
+        return np.array(patient_tokenizer(ranks).encode(text, add_special_tokens=False).ids, np.uint32)
+    return vocabulary(ranks).encode_to_numpy(text, allowed_special="all")
+
+
 def tokenized_pieces(docs: DataFrame, ranks: str, most: int) -> DataFrame:
     """Pieces of at most ``most`` ids of every document (doc_id, text), each document ended by id 0.
 
@@ -50,12 +68,11 @@ def tokenized_pieces(docs: DataFrame, ranks: str, most: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = vocabulary(ranks)
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 out: list[tuple] = []
                 for doc, text in enumerate(part.column("text").to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                    ids = np.append(token_ids(text or "", ranks), END_OF_DOCUMENT).astype("<u4")
                     for start in range(0, len(ids), most):
                         piece = ids[start : start + most].tobytes()
                         out.append((doc, start, len(piece) // 4, piece, zlib.crc32(piece), len(ids)))
@@ -131,7 +148,8 @@ def pack_documents(docs: DataFrame, ranks: str, most: int = 1024, with_ids: bool
     if ``with_ids``, as ``sequences`` needs them.
     Every id lies in one piece, and a sequence's pieces follow each other without a gap.
     An empty table gives an empty result; repeated rows are packed as often as they come.
-    ``ranks`` is the path of the vocabulary's rank file on every executor.
+    Texts of any length are tokenized whole, long white space included.
+    ``ranks`` is the path of the vocabulary's rank file on every executor; its JSON form lies beside it.
     """
     pieces = stored(tokenized_pieces(docs, ranks, most), "pieces")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

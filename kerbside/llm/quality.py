@@ -132,6 +132,7 @@ def sampled_rows(docs: DataFrame, target: DataFrame, keep: int, seed: int = 0) -
     Each row is weighed again instead of looked up by its id, so ids may be null or repeated.
     """
     ratios, _, least = _draw(docs, target, keep, seed)
+    added = "noise".ljust(1 + max(map(len, docs.columns)), "_")  # longer than any other column's name
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +141,7 @@ def sampled_rows(docs: DataFrame, target: DataFrame, keep: int, seed: int = 0) -
                 drawn = log_weights(part.column("text"), ratios) + noise >= least
                 yield part.select(list(range(part.num_columns - 1))).filter(pa.array(drawn))
 
-    return docs.select("*", gumbel_noise(seed).alias("noise")).mapInArrow(choose, docs.schema)
+    return docs.select("*", gumbel_noise(seed).alias(added)).mapInArrow(choose, docs.schema)
 
 
 def good_examples(docs: DataFrame, labels: DataFrame, most: int = TARGET_DOCUMENTS) -> DataFrame:

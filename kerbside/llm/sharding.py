@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# One small row per bucket is broadcast; this bounds that table to a few MB.
-MAX_BUCKETS = 200_000
+from kerbside.llm.components import stored
 
 
 def write_shards(
@@ -30,17 +29,18 @@ def write_shards(
 
     The result holds the whole row in the struct ``record`` (so no column name can
     clash), its ``shard`` (0-based; row counts differ by at most one) and its ``slot``
-    there (gapless from 0).  Rows are scattered by the hash of ``key``: null keys and
-    repeated rows are kept, each in a slot of its own.  Null and empty texts count as
-    no bytes.  An empty table gives an empty result.  Columns must be orderable (no maps).
+    there (gapless from 0).  Rows are stored with a number each and scattered by the hash
+    of ``key`` and number, so rows with one key, or without any, spread over all buckets,
+    each in a slot of its own.  Null and empty texts count as no bytes.  An empty table gives an empty result.  Columns must be orderable (no maps).
     """
-    total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(64)).alias("bytes")).first()["bytes"] or 0
+    record = F.struct(*[docs[f"`{c}`"] for c in docs.columns])
+    size = F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(64)
+    rows = stored(docs.select(record.alias("record"), F.col(key).alias("key"), size.alias("size"), F.monotonically_increasing_id().alias("number")), "numbered")
+    total = rows.agg(F.sum("size")).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
-    if buckets > MAX_BUCKETS:
-        raise ValueError(f"{total} bytes need {buckets} buckets, more than {MAX_BUCKETS}: raise bucket_bytes")
 
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).alias("bucket")
-    counts = docs.select(bucket).groupBy("bucket").count()
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "key", "number"), F.lit(buckets)).alias("bucket")
+    counts = rows.select(bucket).groupBy("bucket").count()
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = counts.select(
@@ -49,12 +49,11 @@ def write_shards(
         F.sum("count").over(whole).alias("n_rows"),
     )
 
-    record = F.struct(*[docs[f"`{c}`"] for c in docs.columns])
     shuffled = (
-        docs.select(bucket, F.struct(F.xxhash64(F.lit(seed + 1), F.col(key)).alias("order"), record.alias("record")).alias("r"))
+        rows.select(bucket, F.struct(F.xxhash64(F.lit(seed + 1), "key", "number").alias("order"), "number", "record").alias("r"))
         .groupBy("bucket")
         .agg(F.shuffle(F.sort_array(F.collect_list("r")), seed).alias("records"))
-        .join(F.broadcast(starts), "bucket")
+        .join(starts, "bucket")
         .select("first", "n_rows", F.posexplode("records").alias("pos", "r"))
     )
     place = F.col("first") + F.col("pos")

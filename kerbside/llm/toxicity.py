@@ -183,9 +183,9 @@ def sentence_features(texts: pa.Array, landmarks: Landmarks) -> tuple[np.ndarray
 
 
 def choose_landmarks(labelled: DataFrame, most: int = LANDMARKS) -> list[str]:
-    """Words that tell toxic texts from others (text, toxic), no two of them much alike."""
+    """Words that tell toxic texts from others (text, toxic), no two of them much alike, and each short enough to be kept whole."""
     plain = F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), r"[^\p{L}\p{N}\s]", ""))
-    words = labelled.select("toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word")).where(F.length("word").between(4, WIDTH))
+    words = labelled.select("toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word")).where((F.length("word") >= 4) & (F.octet_length("word") < WIDTH))
     toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     sizes = labelled.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).first()
     told = F.log((F.col("t") + 0.5) * ((sizes["c"] or 0) + 1.0) / ((F.col("c") + 0.5) * ((sizes["t"] or 0) + 1.0)))

@@ -28,17 +28,31 @@ RULES = [
 ]
 
 
-# words of host names that tell what a site is for
+# Words of host names that tell what a site is for.
 UNWANTED = """
-casino slots jackpot roulette poker bet bets betting lotto prize win winner adult adults xxx porn sex cams escort
-cheap pills meds viagra pharmacy replica loans payday cash ads adserver banner popunder click track tracker tracking
-spam links farm backlinks torrent warez crack keygen malware phishing free gift
+casino slots slot jackpot roulette poker blackjack baccarat bingo bet bets betting bookmaker odds wager gamble gambling
+lotto lottery sweepstakes prize prizes win winner winners reward rewards bonus bonuses spins
+adult sex sexy porn porno xxx nude nudes erotic escort escorts cams webcams hookup fetish milf hentai strip
+pills pill viagra cialis pharmacy meds steroids tramadol xanax slimming diet weightloss detox miracle enlargement
+loan loans payday cash credit debt refinance forex crypto bitcoin airdrop pump trading profits millionaire income
+cheap cheapest discount deals coupon coupons replica replicas knockoff outlet wholesale free gift gifts giveaway
+ads ad adserver adclick banner banners popup popunder click clicks clickbait track tracker tracking pixel beacon affiliate
+spam spammer bulk mailer backlinks linkfarm farm seo traffic followers likes
+torrent torrents warez crack cracked keygen serial nulled pirate pirated malware virus trojan phishing hack hacks cheats
+verify unlock suspended refund claim urgent
 """
 ORDINARY = """
-library museum news daily blog weather forecast sport university physics docs guide wiki history encyclopedia recipes
-kitchen bread hiking mountain astronomy planets school health hospital parliament council town court forum books novels
-theatre music railway harbour maps archive letters research statistics market garden mother northern other
-thorn nation station motion another there rather within thread heather anthem
+library museum gallery archive archives news daily times weekly herald journal magazine radio television blog diary
+weather forecast climate sport football cricket tennis cycling running chess university college school kindergarten
+physics chemistry biology mathematics history geography philosophy economics law medicine nursing dentist hospital clinic
+docs guide manual wiki encyclopedia dictionary grammar language translation recipes kitchen bread cooking coffee tea bakery
+restaurant hotel travel railway airport harbour ferry bicycle hiking mountain river forest garden flowers birds ocean
+astronomy planets stars space science research laboratory statistics maps atlas parliament council government town village
+court police fire church mosque temple community forum club society union charity foundation books novels poetry letters
+theatre cinema music orchestra choir piano guitar painting sculpture design architecture building carpenter plumber
+electric solar energy water farmhouse orchard dairy market bank insurance accounting office engineering software database
+compiler python linux hardware robotics family children parents mother father northern southern western eastern central
+bibliothek zeitung wetter schule stadt musee ecole jardin voyage cuisine biblioteca noticias escuela ciudad viaje
 """
 SUBDOMAINS = ["", "www.", "", "m.", "blog."]
 ENDS = [".example", ".test", ".invalid"]
@@ -76,15 +90,15 @@ def with_features(urls: DataFrame) -> DataFrame:
     return hashed.transform(urls.withColumn("grams", grams(F.col("host"), F.col("path")))).drop("grams")
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small table of made-up URLs (url, blocked).
+def labelled_urls(spark: SparkSession, unwanted: list[str] | None = None, ordinary: list[str] | None = None) -> DataFrame:
+    """A small table of made-up URLs (url, blocked) from words that tell unwanted sites and ordinary ones.
 
-    Each word stands in several host names, with and without another word of its class;
+    The lists here are a start; give your own words, or train on URLs that people have labelled.  Each word stands in several host names, with and without another word of its class;
     subdomains, paths and queries go round alike for both classes, so they say nothing.
     Wanted sites are listed twice as often, as most URLs are.
     """
     rows = []
-    for blocked, words, turns in ((1.0, UNWANTED.split(), 6), (0.0, ORDINARY.split(), 12)):
+    for blocked, words, turns in ((1.0, unwanted or UNWANTED.split(), 6), (0.0, ordinary or ORDINARY.split(), 12)):
         for at, word in enumerate(words):
             for turn in range(turns):
                 other = words[(at * 5 + turn * 11 + 1) % len(words)]
@@ -98,7 +112,7 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
     """Fit the regression to labelled URLs (url, blocked)."""
     host, path = host_and_path(F.col("url"))
     rows = with_features(labelled.select(host.alias("host"), path.alias("path"), "blocked")).coalesce(1).cache()
-    model = LogisticRegression(labelCol="blocked", regParam=0.0005, maxIter=50, standardization=False).fit(rows)
+    model = LogisticRegression(labelCol="blocked", regParam=0.0001, maxIter=50, standardization=False).fit(rows)
     rows.unpersist()
     return model
 

@@ -112,8 +112,8 @@ class Found:
 class _Window:
     """Reads of any place in a file, through one buffered block."""
 
-    def __init__(self, source: BinaryIO, block: int = 1 << 20) -> None:
-        self.source, self.block, self.start, self.data = source, block, 0, b""
+    def __init__(self, source: BinaryIO, size: int, block: int = 1 << 20) -> None:
+        self.source, self.size, self.block, self.start, self.data = source, size, block, 0, b""
 
     def read(self, at: int, most: int) -> bytes:
         if not (self.start <= at and at + most <= self.start + len(self.data)):
@@ -171,6 +171,8 @@ def _record(window: _Window, at: int) -> Found:
         head = window.read(at, 1 << 16)
         header, start, size = _parsed(head)
         length = start + size + 4
+        if at + length > window.size:  # not to be read, whatever a damaged header says
+            raise Damaged("wrong length")
         text = window.read(at, length)
     if text[start + size :] != b"\r\n\r\n":
         raise Damaged("wrong length")
@@ -194,7 +196,7 @@ def _next_start(window: _Window, at: int, size: int) -> int:
 
 def salvage(source: BinaryIO, size: int) -> Iterator[Found]:
     """All readable records of an archive in order, and a gap for each run of bytes between that holds none."""
-    window, at, lost, why = _Window(source), 0, None, ""
+    window, at, lost, why = _Window(source, size), 0, None, ""
     while at < size:
         try:
             found = _record(window, at)

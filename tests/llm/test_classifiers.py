@@ -39,6 +39,14 @@ def test_spelled_words_are_read_to_their_end_and_within_one_document():
     assert nearest("b l o c k", "h e a d") == nearest("b l o c k", "kaba")
 
 
+def test_landmarks_are_kept_whole(spark):
+    """Long made-up insults, some of them in letters of several bytes."""
+    words = ["blockheadish", "дубоголовыйчел", "blockheadednesswords", "болван"]
+    rows = [(f"{w} kaba{i}", 1) for w in words for i in range(9)] + [(f"lode {i}", 0) for i in range(99)]
+    chosen = toxicity.choose_landmarks(spark.createDataFrame(rows, "text string, toxic int"))
+    assert sorted(chosen) == ["blockheadish", "болван"]
+
+
 def test_without_toxic_labels_nothing_is_toxic(labelled):
     model = toxicity.train(labelled.where("toxic = 0").select("text", "toxic"))
     assert toxicity.score_documents(labelled, model).where("score >= 0.5").count() == 0

@@ -51,5 +51,13 @@ def test_pieces_hold_all_ids_and_fill_sequences(odd_documents, tokenizers):
     assert {len(r["ids"]) for r in packing.sequences(packed, 256).collect()} == {1024}
 
 
+def test_long_white_space_is_tokenized_whole(spark, tokenizers):
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 300_000, "c " * 60_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plain = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
+    got = {r["doc_id"]: r["doc_tokens"] for r in packing.pack_documents(docs, f"{tokenizers}/byte_bpe_50k.tiktoken").collect()}
+    assert got == {i: len(plain.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
 def test_no_documents(odd_documents, tokenizers):
     assert packing.pack_documents(odd_documents.limit(0), f"{tokenizers}/byte_bpe_50k.tiktoken").count() == 0

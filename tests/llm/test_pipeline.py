@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -5,7 +7,7 @@ def test_clean_documents_without_an_id_pass_the_quality_stage(spark, tmp_path):
     prose = [" ".join(f"{a}{b}" for b in ("ba", "de", "fi", "gor", "len") * 8) for a in ("ka", "lo", "mi", "nu", "re")]
     rows = [(i, prose[i % 5] if i % 4 else "spam " * 40, i) for i in range(200)]
     rows += [(None, prose[i % 5] if i % 2 else "spam " * 40, 200 + i) for i in range(10)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int").withColumn("noise", F.lit("extra"))
     spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns

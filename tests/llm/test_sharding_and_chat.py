@@ -19,6 +19,14 @@ def test_every_row_has_one_slot_in_shards_of_equal_counts(odd_documents, tmp_pat
     assert {r["size"] for r in listed} == {1}
 
 
+def test_rows_with_one_key_spread_over_buckets(spark, tmp_path):
+    docs = spark.createDataFrame([(7, f"text {i % 3}") for i in range(4000)], "doc_id long, text string")
+    out = sharding.write_shards(docs, str(tmp_path / "shards"), shards=4, bucket_bytes=10_000)
+    assert {r["shard"]: r["count"] for r in out.groupBy("shard").count().collect()} == dict.fromkeys(range(4), 1000)
+    order = [r["text"] for r in out.where("shard = 0").orderBy("slot").select("record.text").collect()]
+    assert order[:30] != sorted(order[:30]) and len(set(order)) == 3
+
+
 def test_shards_of_no_rows(odd_documents, tmp_path):
     assert sharding.write_shards(odd_documents.limit(0), str(tmp_path / "none")).count() == 0
 

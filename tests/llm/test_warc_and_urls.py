@@ -35,6 +35,15 @@ def test_truncated_and_foreign_files():
     assert read(b"") == []
 
 
+def test_a_damaged_length_is_a_gap():
+    bodies, packed = records(4)
+    plain = [gzip.decompress(p) for p in packed]
+    plain[1] = plain[1].replace(b"Content-Length: ", b"Content-Length: 99999999999", 1)  # made-up damage
+    found = read(b"".join(plain))
+    assert [f.payload for f in found if not f.gap] == [bodies[0], *bodies[2:]]
+    assert [(f.offset, f.length) for f in found if f.gap] == [(len(plain[0]), len(plain[1]))]
+
+
 def test_equal_payloads_are_stored_once(spark):
     rows = [(5, "http://x/a b", "é"), (2, None, "é"), (3, "u", None), (1, "v", ""), (9, "w", "other"), (2, None, "é")]
     got = warc.archive_catalogue(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
@@ -70,5 +79,19 @@ def test_longest_rule_wins_and_the_rest_is_judged(spark):
     for r, (host, path, rule, verdict) in zip(urls.judge(pages, model).orderBy("page_id").collect(), cases.values(), strict=True):
         assert (r["host"], r["path"], r["rule"]) == (host, path, rule)
         assert r["verdict"] == verdict or verdict is None and r["verdict"] in ("allow", "block")
-    unseen = spark.createDataFrame([(0, "http://www.casino-bet.example.net/en/5"), (1, "http://www.tea-garden.example.net/en/5")], "page_id long, url string")
-    assert [r["verdict"] for r in urls.judge(unseen, model, []).orderBy("page_id").collect()] == ["block", "allow"]
+
+
+def test_sites_with_known_words_are_told_apart_and_others_better_than_by_chance(spark):
+    """A fifth of the words is kept from training; hosts are made of them alone."""
+    lists = {"block": urls.UNWANTED.split(), "allow": urls.ORDINARY.split()}
+    known = [[w for i, w in enumerate(words) if i % 5] for words in lists.values()]
+    model = urls.train(urls.labelled_urls(spark, *known))
+    rows = [(i % 5 > 0, want, f"http://www.{w}.example.net/en/5") for want, words in lists.items() for i, w in enumerate(words)]
+    pages = spark.createDataFrame([(n, r[2]) for n, r in enumerate(rows)], "page_id long, url string")
+    right = {}
+    for r in urls.judge(pages, model, []).collect():
+        seen, want, _ = rows[r["page_id"]]
+        right.setdefault((seen, want), []).append(r["verdict"] == want)
+    share = {k: sum(v) / len(v) for k, v in right.items()}
+    assert share[True, "block"] > 0.7 and share[True, "allow"] > 0.9
+    assert share[False, "block"] + share[False, "allow"] > 1.0
