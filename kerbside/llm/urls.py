@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GRAMS = (3, 4, 5)
+# One URL in three is unwanted in the labelled table, but few are among those judged: only a clear case is blocked.
+CLEARLY = 0.7
 BUCKETS = 1 << 15
 
 # (verdict, host/path): the longest fitting one wins
@@ -117,16 +119,16 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
     return model
 
 
-def judge(pages: DataFrame, model: LogisticRegressionModel, rules: list[tuple[str, str]] = RULES) -> DataFrame:
+def judge(pages: DataFrame, model: LogisticRegressionModel, rules: list[tuple[str, str]] = RULES, clearly: float = CLEARLY) -> DataFrame:
     """(page_id, host, path, rule, verdict, blocked_score) of every page (page_id, url).
 
     ``verdict`` is allow or block: that of the longest rule that fits, else block where
-    the regression gives at least one half.  Repeated rows come back repeated.
+    the regression gives at least ``clearly``.  Repeated rows come back repeated.
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     score = vector_to_array("probability")[1]
     return model.transform(with_features(split)).select(
-        "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, F.when(score >= 0.5, "block").otherwise("allow")).alias("verdict"), score.alias("blocked_score")
+        "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, F.when(score >= clearly, "block").otherwise("allow")).alias("verdict"), score.alias("blocked_score")
     )

@@ -42,7 +42,7 @@ def test_spelled_words_are_read_to_their_end_and_within_one_document():
 def test_landmarks_are_kept_whole(spark):
     """Long made-up insults, some of them in letters of several bytes."""
     words = ["blockheadish", "дубоголовыйчел", "blockheadednesswords", "болван"]
-    rows = [(f"{w} kaba{i}", 1) for w in words for i in range(9)] + [(f"lode {i}", 0) for i in range(99)]
+    rows = [(f"{w} lode", 1) for w in words for _ in range(9)] + [("lode", 0)] * 99
     chosen = toxicity.choose_landmarks(spark.createDataFrame(rows, "text string, toxic int"))
     assert sorted(chosen) == ["blockheadish", "болван"]
 

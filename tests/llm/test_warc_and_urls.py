@@ -81,7 +81,7 @@ def test_longest_rule_wins_and_the_rest_is_judged(spark):
         assert r["verdict"] == verdict or verdict is None and r["verdict"] in ("allow", "block")
 
 
-def test_sites_with_known_words_are_told_apart_and_others_better_than_by_chance(spark):
+def test_sites_with_known_words_are_told_apart_and_unknown_ones_seldom_blocked(spark):
     """A fifth of the words is kept from training; hosts are made of them alone."""
     lists = {"block": urls.UNWANTED.split(), "allow": urls.ORDINARY.split()}
     known = [[w for i, w in enumerate(words) if i % 5] for words in lists.values()]
@@ -93,5 +93,5 @@ def test_sites_with_known_words_are_told_apart_and_others_better_than_by_chance(
         seen, want, _ = rows[r["page_id"]]
         right.setdefault((seen, want), []).append(r["verdict"] == want)
     share = {k: sum(v) / len(v) for k, v in right.items()}
-    assert share[True, "block"] > 0.7 and share[True, "allow"] > 0.9
-    assert share[False, "block"] + share[False, "allow"] > 1.0
+    assert share[True, "block"] > 0.5 and share[True, "allow"] > 0.95
+    assert share[False, "block"] > 0.1 and share[False, "allow"] > 0.9
