@@ -1,7 +1,7 @@
 """Streaming validation: each ticket's newest version goes to the prepared output or to quarantine.
 
-Every micro-batch appends its decisions (one row per ticket whose newest
-version changed) to a folder named by the batch id; a replayed batch
+Every micro-batch appends its decisions (the newest version of each ticket that it
+touches) to a folder named by the batch id; a replayed batch
 rewrites the same folder.  Reading takes the newest decision per ticket,
 so a corrected ticket leaves quarantine and a ticket never stands in both
 outputs.
@@ -16,7 +16,6 @@ from kerbside.config import DEFAULT, Settings
 from kerbside.operators.dedupe import latest_by_key
 from kerbside.plans import ingest
 from kerbside.sources.readers import with_null_tokens
-from kerbside.streaming.versions import newest_versions
 
 DECISION_SCHEMA = (
     "id bigint, updated_datetime string, reasons array<string>, grid_cell string, date date, "
@@ -60,9 +59,10 @@ class ValidationOutputs:
 
 def start_validation(raw_stream: DataFrame, outputs: ValidationOutputs, checkpoint: str, s: Settings = DEFAULT,
                      trigger: dict | None = None):
-    payload = ["reasons", "grid_cell", "date", "time_bin", "status", "severity"]
-    newest = newest_versions(decisions(raw_stream, s), payload)
-    writer = newest.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+    """Start the streaming job; the stream's own aggregation keeps the newest version of each ticket."""
+    judged = decisions(raw_stream, s)
+    newest = judged.groupBy("id").agg(F.max(F.struct(*[c for c in judged.columns if c != "id"])).alias("newest")).select("id", "newest.*")
+    writer = newest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: outputs.write(batch, batch_id)
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
