@@ -7,6 +7,8 @@ DataFrame-level logic lives in :mod:`kerbside.plans`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import DEFAULT, TASKS, VARIANTS
@@ -17,6 +19,8 @@ from kerbside.plans.grid import TicketGrid
 from kerbside.session import checkpoint_dir, scratch_path
 from kerbside.sources import csv_exports, readers
 
+BACKTEST_CUTOFFS = (dt.date(2024, 3, 1), dt.date(2024, 4, 1), dt.date(2024, 5, 1))
+
 
 def _prepared(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest_violations(readers.read_violations(spark, base_dir))
@@ -295,6 +299,11 @@ def weekday_mean_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.weekday_mean_forecast(_dashboard_rows(spark, base_dir), DEFAULT.forecast_days)
 
 
+def station_forecast_backtest(spark: SparkSession, base_dir: str, cutoffs=BACKTEST_CUTOFFS) -> DataFrame:
+    """Errors that both station forecasts would have made in the 30 days after each cutoff."""
+    return forecast.backtest(stored(station_daily_counts(spark, base_dir), "station-days"), list(cutoffs))
+
+
 # ---- evaluation --------------------------------------------------------------------------
 def _predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return shared(evaluation.dedupe(readers.read_predictions(spark, base_dir)))

@@ -9,6 +9,8 @@ and no station's history is collected anywhere.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,3 +95,51 @@ def weekday_mean_forecast(tickets: DataFrame, days_ahead: int = 30) -> DataFrame
         "police_station", "ds",
         F.coalesce(F.element_at("_m", F.weekday("ds")), F.col("_fallback")).cast("double").alias("yhat"),
     )
+
+
+def backtest(daily: DataFrame, cutoffs: list[dt.date], s: Settings = DEFAULT, min_days: int = 10) -> DataFrame:
+    """How well both forecasts, fitted before each cutoff, would have met the ``forecast_days`` from it on.
+
+    One row per station and cutoff with at least ``min_days`` observed days before it and one among the days
+    forecast; only observed days are compared.  A day adds to the sums of each later cutoff and weekday.
+    Trend, weekday offsets, residual spread and weekday means all follow from these sums, so the daily
+    table is read once for all fits, and no later ticket can touch an earlier one.
+    """
+    dates = F.array(*[F.lit(c) for c in cutoffs])
+    weekday = F.weekday("date").alias("w")
+    # days are counted from the first cutoff: a line's fit doesn't depend on where they start
+    rows = daily.select("station", "date", F.col("y").cast("double").alias("y"), F.datediff("date", F.lit(min(cutoffs))).cast("double").alias("t"), weekday)
+    before = rows.select("*", F.explode(F.filter(dates, lambda c: c > F.col("date"))).alias("cutoff"))
+    products = {"n": F.lit(1.0), "t": F.col("t"), "y": F.col("y"), "tt": F.col("t") * F.col("t"), "ty": F.col("t") * F.col("y"), "yy": F.col("y") * F.col("y")}
+    sums = before.groupBy("station", "cutoff", "w").agg(*[F.sum(c).alias(name) for name, c in products.items()])
+    fits = sums.groupBy("station", "cutoff").agg(F.collect_list(F.struct("w", *products)).alias("days"), *[F.sum(name).alias(name) for name in products])
+    fits = fits.where(F.col("n") >= min_days)
+    spread = F.col("n") * F.col("tt") - F.col("t") * F.col("t")
+    fits = fits.withColumn("slope", F.coalesce(F.try_divide(F.col("n") * F.col("ty") - F.col("t") * F.col("y"), spread), F.lit(0.0)))
+    fits = fits.withColumn("intercept", (F.col("y") - F.col("slope") * F.col("t")) / F.col("n"))
+
+    a, b = F.col("intercept"), F.col("slope")
+    offset = lambda d: (d["y"] - a * d["n"] - b * d["t"]) / d["n"]
+    # squared distances from the line, less what the weekday's offset takes away
+    left = lambda d: d["yy"] - 2 * a * d["y"] - 2 * b * d["ty"] + a * a * d["n"] + 2 * a * b * d["t"] + b * b * d["tt"] - d["n"] * offset(d) * offset(d)
+    squares = F.aggregate(F.transform("days", left), F.lit(0.0), lambda total, x: total + x)
+    means = F.transform("days", lambda d: d["y"] / d["n"])
+    fits = fits.select(
+        "station", "cutoff", "intercept", "slope", F.col("n").cast("bigint").alias("n_train"),
+        F.map_from_arrays(F.col("days.w"), F.transform("days", offset)).alias("offsets"),
+        F.map_from_arrays(F.col("days.w"), means).alias("means"),
+        (F.aggregate(means, F.lit(0.0), lambda total, x: total + x) / F.size("days")).alias("any_day"),
+        F.sqrt(F.greatest(squares, F.lit(0.0)) / (F.col("n") - 1)).alias("sigma"),
+    )
+
+    ahead = F.filter(dates, lambda c: (c <= F.col("date")) & (F.col("date") < F.date_add(c, s.forecast_days)))
+    tested = rows.select("*", F.explode(ahead).alias("cutoff")).join(fits, ["station", "cutoff"])
+    trend = a + b * F.col("t") + F.coalesce(F.try_element_at("offsets", F.col("w")), F.lit(0.0))
+    error = F.abs(F.col("y") - trend)
+    by_weekday = F.abs(F.col("y") - F.coalesce(F.try_element_at("means", F.col("w")), F.col("any_day")))
+    return tested.groupBy("station", "cutoff", "n_train").agg(
+        F.count("*").alias("n_test"),
+        F.round(F.avg(error), 6).alias("mae_trend"),
+        F.round(F.avg(by_weekday), 6).alias("mae_weekday"),
+        F.avg((error <= F.lit(s.forecast_z) * F.col("sigma") + 1e-6).cast("double")).alias("band_coverage"),
+    )

@@ -19,9 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.config import DEFAULT, Settings
 from kerbside.operators.dedupe import latest_by_key
+from kerbside.operators.markers import Markers, remove_folder
 from kerbside.plans import ingest
 from kerbside.sources import schemas
 from kerbside.sources.readers import with_null_tokens
@@ -29,36 +31,40 @@ from kerbside.sources.readers import with_null_tokens
 RAW_COLUMNS = [f.name for f in schemas.VIOLATIONS.fields if f.name != "remarks"]
 
 
+# Tickets whose newest version lacks a coordinate or a time are kept in a snapshot too, so that no older version comes back.
+SNAPSHOT_COLUMNS = ["id", "updated_datetime", "usable", *[c for c in ingest.TICKET_COLUMNS if c != "id"]]
+_KEPT_TEXTS = ["created_datetime", "validation_status", "violation_type"]
+
+# Folders that this process has written: the only ones that it may remove.
+_written_here: set[str] = set()
+
+
 class TicketStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._path(self.root).getFileSystem(conf)
+        self._applied = Markers(spark, f"{self.root}/_applied")
+        self._snapshots = Markers(spark, f"{self.root}/_snapshots")
 
     # ---- commit markers ----------------------------------------------------------------
     def _attempts(self) -> dict[str, int]:
         """The valid attempt of each committed batch: the highest with a marker (a small listing)."""
-        folder = self._path(f"{self.root}/_applied")
         found: dict[str, int] = {}
-        if self._fs.exists(folder):
-            for status in self._fs.listStatus(folder):
-                batch_id, _, attempt = status.getPath().getName().rpartition(".")
-                found[batch_id] = max(found.get(batch_id, 0), int(attempt))
+        for name in self._applied.names():
+            batch_id, _, attempt = name.rpartition(".")
+            found[batch_id] = max(found.get(batch_id, 0), int(attempt))
         return found
 
     def _folder(self, batch_id: str, attempt: int) -> str:
         return f"{self.root}/versions/batch={batch_id}.{attempt}"
 
+    def _last_snapshot(self) -> int:
+        return max(map(int, self._snapshots.names()), default=0)
+
     def applied(self) -> list[str]:
         """Committed batch ids."""
         return sorted(self._attempts())
 
-    def is_applied(self, batch_id: str) -> bool:
-        return batch_id in self._attempts()
-
     # ---- writing -------------------------------------------------------------------------
     def apply(self, batch_id: str, raw_batch: DataFrame, force: bool = False) -> bool:
         """Merge one batch of raw export rows; returns False when it was already committed.
@@ -71,20 +77,46 @@ class TicketStore:
             return False
         rows = latest_by_key(raw_batch.select(*RAW_COLUMNS), ["id"], "updated_datetime")
         rows.write.mode("overwrite").parquet(self._folder(batch_id, attempt + 1))
-        self._fs.create(self._path(f"{self.root}/_applied/{batch_id}.{attempt + 1}"), True).close()
+        _written_here.add(self._folder(batch_id, attempt + 1))
+        self._applied.add(f"{batch_id}.{attempt + 1}")
         return True
 
+    def compact(self, s: Settings = DEFAULT) -> None:
+        """Write the newest version of every ticket, prepared, as one snapshot; it stands for all batches so far.
+
+        The snapshot and the list of batches in it are written first, then the marker that makes them valid.  A
+        stop before the marker leaves the store as it was.  Folders of superseded batches are removed if
+        this process wrote them; others are ignored from now on and can be deleted at any time.
+        """
+        number, done = self._last_snapshot() + 1, self._attempts()
+        kept = ingest.with_ticket_fields(self.current_raw(), s)
+        placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+        kept = kept.withColumns({"usable": placed & F.col("created_datetime").isNotNull(), "in_box": F.when(placed, F.col("in_box"))})
+        kept.select(*SNAPSHOT_COLUMNS, *_KEPT_TEXTS).write.mode("overwrite").parquet(f"{self.root}/snapshots/{number}")
+        folders = [(self._folder(batch_id, attempt),) for batch_id, attempt in done.items()]
+        self.spark.createDataFrame(folders, "folder string").coalesce(1).write.mode("overwrite").parquet(f"{self.root}/superseded/{number}")
+        self._snapshots.add(str(number))
+        for (folder,) in folders:
+            if folder in _written_here:
+                remove_folder(self.spark, folder)
+                _written_here.remove(folder)
+
     # ---- reading -------------------------------------------------------------------------
+    def snapshot(self) -> DataFrame:
+        """The last snapshot as it is stored: one row per ticket at its newest version."""
+        return self._stored_snapshot().select(*SNAPSHOT_COLUMNS)
+
+    def _stored_snapshot(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/snapshots/{self._last_snapshot()}")
+
     def versions(self) -> DataFrame:
-        """All committed raw versions (uncommitted folders are ignored)."""
-        done = self._attempts()
-        if not done:
-            return self.spark.createDataFrame([], schemas.VIOLATIONS).select(*RAW_COLUMNS)
-        paths = [self._folder(batch_id, attempt) for batch_id, attempt in sorted(done.items())]
-        schema = schemas.VIOLATIONS
-        return self.spark.read.schema(
-            type(schema)([f for f in schema.fields if f.name != "remarks"])
-        ).parquet(*paths)
+        """The raw versions in the last snapshot and in all batches committed since (uncommitted folders are ignored)."""
+        schema = StructType([f for f in schemas.VIOLATIONS.fields if f.name != "remarks"])
+        number = self._last_snapshot()
+        within = {r["folder"] for r in self.spark.read.parquet(f"{self.root}/superseded/{number}").collect()} if number else set()
+        paths = [p for batch_id, attempt in sorted(self._attempts().items()) if (p := self._folder(batch_id, attempt)) not in within]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return rows.unionByName(self._stored_snapshot().select(*RAW_COLUMNS)) if number else rows
 
     def current_raw(self) -> DataFrame:
         """Latest version per ticket id over every committed batch."""

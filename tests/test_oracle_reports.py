@@ -13,7 +13,7 @@ QUERIES = [
     "split_class_balance", "balanced_row_weights", "time_series_folds", "train_period_priors",
     "dashboard_ticket_scan", "dashboard_incident_scan", "dashboard_kpis", "impact_heatmap", "top_stations",
     "patrol_hotspots", "hotspot_zones", "dashboard_filter_cube", "economic_impact", "filter_value_lists", "weekday_mean_forecast",
-    "station_daily_counts", "station_trend_forecast",
+    "station_daily_counts", "station_trend_forecast", "station_forecast_backtest",
     "dedupe_predictions", "regression_metrics", "classification_metrics", "roc_auc", "precision_recall_at_k",
     "leaderboard_regression", "leaderboard_classification", "variant_comparison",
     "completed_runs", "runs_to_train", "tuned_params_lookup",

@@ -85,3 +85,33 @@ def test_a_stopped_second_write_keeps_the_first(spark, tmp_path):
     assert [r["validation_status"] for r in again.versions().collect()] == ["pending"] and again.applied() == ["day.1"]
     assert again.apply("day.1", batch("approved"), force=True)
     assert [r["validation_status"] for r in again.versions().collect()] == ["approved"]
+
+
+def test_compaction_keeps_the_newest_version_of_every_ticket(spark, tmp_path):
+    def batch(*rows):
+        """Made-up exports (id, latitude, time, day of the export, status)."""
+        return spark.createDataFrame([(i, lat, 77.6, t, f"2024-01-0{day} 00:00:00", status, None, "NA", None, None, None) for i, lat, t, day, status in rows], schemas.VIOLATIONS)
+
+    time = "2024-01-01 10:00:00"
+    root = str(tmp_path / "store")
+    store = TicketStore(spark, root)
+    first = batch((1, 12.9, time, 1, "pending"), (2, 12.9, time, 1, "approved"), (3, 12.9, time, 1, "approved"))
+    store.apply("day.1", first)
+    store.apply("day.2", batch((1, 12.9, time, 2, "approved"), (2, None, time, 2, "approved")))
+    before = store.prepared().collect()
+    store.compact()
+    assert not (tmp_path / "store" / "versions" / "batch=day.1.1").exists()
+    again = TicketStore(spark, root)
+    assert again.applied() == ["day.1", "day.2"] and not again.apply("day.1", first)
+    assert sorted(again.prepared().collect()) == sorted(before)
+    again.apply("day.1", first, force=True)  # delivered once more: older than what the snapshot holds
+    again.apply("day.3", batch((3, 12.9, None, 3, "approved"), (4, 13.0, time, 3, "rejected")))
+    raw = again.current_raw().collect()
+    again.compact()
+    assert sorted((r["id"], r["updated_datetime"][9], r["usable"], r["in_box"], r["status"]) for r in again.snapshot().collect()) == [
+        (1, "2", True, True, "approved"), (2, "2", False, None, "approved"), (3, "3", False, True, "approved"), (4, "3", True, True, "rejected"),
+    ]
+    assert sorted(map(str, again.current_raw().collect())) == sorted(map(str, raw))
+    rows = again.snapshot().collect()
+    again.compact()
+    assert sorted(map(str, again.snapshot().collect())) == sorted(map(str, rows))
