@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.config import DEFAULT, TASKS, VARIANTS
-from kerbside.ml import boards, importance, models, stacking, training, tuning
+from kerbside.ml import boards, importance, models, next_day, stacking, training, tuning
 from kerbside.plans import dashboard, evaluation, forecast, incidents, ingest, runs, splits, zones
 from kerbside.operators.reuse import shared, stored
 from kerbside.plans.grid import TicketGrid
@@ -444,6 +444,14 @@ def neural_hotspot_classifier(spark: SparkSession, base_dir: str, run_root: str
     return runs.predictions("classification", model_names=["neural_net"])
 
 
+def next_day_hotspot_forecast(spark: SparkSession, base_dir: str, run_root: str | None = None,
+                              family: str = "extra_trees", overrides: dict | None = None) -> DataFrame:
+    """The coming day's slots scored by models of the whole history, each station's cells ranked as patrol targets."""
+    runs = _training_folder(spark, run_root)
+    grid = _grid(spark, base_dir)
+    return next_day.forecast(runs, stored(grid.lag_features, "history"), stored(grid.next_day_features, "next-day"), family, DEFAULT.seed, overrides)
+
+
 def feature_importance(spark: SparkSession, base_dir: str, run_root: str | None = None,
                        families=models.TREE_FAMILIES, overrides: dict | None = None) -> DataFrame:
     """Built-in and permutation importance of every tree family for both tasks and feature variants.

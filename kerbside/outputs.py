@@ -6,14 +6,34 @@ already exists there is never replaced: give every run a folder of its own.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside import jobs
 from kerbside.config import DEFAULT
+from kerbside.operators.markers import Markers
 from kerbside.plans import forecast, incidents, ingest
 from kerbside.plans.grid import TicketGrid
+from kerbside.session import scratch_path
 from kerbside.sources import readers
 
+# The published tables and the folders that the writers below give them.
+PUBLISHED = {
+    "tickets": "tickets",
+    "quarantine": "quarantine",
+    "incidents": "incidents",
+    "grid": "grid",
+    "feature_grid": "features",
+    "enhanced_grid": "enhanced_features",
+    "predictions": "predictions",
+    "leaderboard_regression": "leaderboard_regression",
+    "leaderboard_classification": "leaderboard_classification",
+    "station_forecast": "station_forecast",
+}
+
 GRID_ORDER = ["date", "time_bin", "grid_cell"]
 
 
@@ -57,3 +77,44 @@ def write_evaluation(spark: SparkSession, base_dir: str, out: str) -> None:
     for task, board in (("regression", jobs.leaderboard_regression), ("classification", jobs.leaderboard_classification)):
         ranked = board(spark, base_dir).repartition("variant").sortWithinPartitions("variant", "place")
         ranked.write.partitionBy("variant").parquet(f"{out}/leaderboard_{task}")
+
+
+def publish(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """Write all tables anew and let them replace those published before; returns the report of the run.
+
+    Each run has a folder of its own below ``out``.  Only when every table is whole does a marker make
+    the run the current one, so readers (:func:`published`) see the tables of one run, the old ones or the
+    new, also when a run stops midway.  Earlier runs stay until someone deletes their folders.
+
+    The report has one row per table, counted on what is stored: its rows, its first and last date.  How
+    many tickets were dropped, and the grid's size figures, are stored as ``dropped_tickets`` and ``grid_statistics``.
+    """
+    done = Markers(spark, f"{out}/_published")
+    number = 1 + max((int(name.split("-")[0]) for name in done.names()), default=0)
+    run = f"{number:08d}-{uuid.uuid4().hex}"
+    folder = f"{out}/{run}"
+    write_tickets(spark, base_dir, folder).write.parquet(f"{folder}/dropped_tickets")
+    write_incidents(spark, base_dir, folder)
+    write_grids(spark, base_dir, folder).write.parquet(f"{folder}/grid_statistics")
+    write_station_models(spark, base_dir, folder)
+    jobs.station_trend_forecast(spark, base_dir).write.parquet(f"{folder}/station_forecast")
+    write_evaluation(spark, base_dir, folder)
+    done.add(run)
+    return reduce(DataFrame.unionByName, [_figures(published(spark, out, name), name) for name in PUBLISHED])
+
+
+def published(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The table ``name`` of the last whole run."""
+    return spark.read.parquet(f"{out}/{max(Markers(spark, f'{out}/_published').names())}/{PUBLISHED[name]}")
+
+
+def _figures(table: DataFrame, name: str) -> DataFrame:
+    day = next((F.col(c) for c in ("date", "ds") if c in table.columns), F.lit(None)).cast("date")
+    return table.agg(F.count("*").alias("n_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date")).select(
+        F.lit(name).alias("table_name"), "n_rows", "first_date", "last_date"
+    )
+
+
+def publish_tables(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """:func:`publish` to the folder ``out``, or to a fresh one in the scratch folder."""
+    return publish(spark, base_dir, out or scratch_path(spark, "published"))

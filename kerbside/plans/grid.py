@@ -374,6 +374,22 @@ class TicketGrid:
         hot = (F.col("violation_count") >= self._threshold()).cast("int").alias("is_hotspot")
         return out.where(self._active_rule()).select(*GRID_COLUMNS, *lags, hot)
 
+    @cached_property
+    def next_day_features(self) -> DataFrame:
+        """The rows that :attr:`lag_features` would have for the day after the last grid date, before it has any ticket.
+
+        Only slots with a ticket in the same cell and bin on one of the last 7 grid dates are there, by the activity rule.
+        """
+        dates = self.date_list
+        values = {"": "violation_count", "severity_sum_": "severity_sum"}
+        ordinal = F.array_position(dates, F.col("date")).cast("int")
+        sums = shifted_slot_sums(self.active_counts, ordinal, values, self.s.lag_days, self.s.rolling_days, valid_target=F.col("_target") == F.size(dates) + 1)
+        lags = lag_column_names(self.s)
+        rows = sums.select("grid_cell", "time_bin", F.date_add(F.element_at(dates, -1), 1).alias("date"), *lags).join(self.cell_features, "grid_cell")
+        rows = rows.withColumn("time_bin_rate", F.element_at(self.bin_rate_map, F.col("time_bin")))
+        none = F.lit(None).cast("bigint")
+        return self._grid_columns(rows, none, none, carry=lags).where("rolling_mean_7d > 0")
+
     @cached_property
     def calendar_lag_features(self) -> DataFrame:
         """As :attr:`lag_features` but 'k back' means k calendar days (a non-grid day counts 0)."""

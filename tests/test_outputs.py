@@ -50,3 +50,23 @@ def test_station_models_and_evaluation(spark, sf, out):
     assert same(spark.read.parquet(f"{out}/predictions"), jobs.dedupe_predictions(spark, sf))
     board = spark.read.parquet(f"{out}/leaderboard_regression/variant=base")
     assert len(board.inputFiles()) == 1 and [r["place"] for r in board.collect()] == list(range(1, board.count() + 1))
+
+
+def test_published_tables_replace_those_of_the_run_before(spark, sf, tmp_path, monkeypatch):
+    out = str(tmp_path)
+    report = {r["table_name"]: tuple(r)[1:] for r in outputs.publish(spark, sf, out).collect()}
+    assert report.keys() == outputs.PUBLISHED.keys() and report["quarantine"][1:] == (None, None)
+    for name, job in {"tickets": jobs.ingest_violations, "feature_grid": jobs.lag_features, "station_forecast": jobs.station_trend_forecast}.items():
+        table = job(spark, sf)
+        assert outputs.published(spark, out, name).count() == report[name][0] == table.count()
+        assert set(outputs.published(spark, out, name).columns) == set(table.columns)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(outputs, "write_incidents", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        outputs.publish(spark, sf, out)
+    assert outputs.published(spark, out, "tickets").count() == report["tickets"][0]
+    monkeypatch.undo()
+    assert {r["table_name"]: tuple(r)[1:] for r in outputs.publish(spark, sf, out).collect()} == report

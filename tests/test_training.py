@@ -178,3 +178,17 @@ def test_full_training_run_resumes_to_the_same_boards(spark, sf):
     assert got == want
     places = sorted(r["place"] for r in first if r["variant"] == "base" and r["task"] == "regression")
     assert places == list(range(1, len(families) + 1))
+
+
+def test_next_day_forecast_ranks_each_stations_cells(spark, root, tmp_path):
+    small = {"numTrees": 5, "maxDepth": 4}
+    args = (spark, f"{root}/sf0.001", str(tmp_path))
+    rows = jobs.next_day_hotspot_forecast(*args, overrides=small).collect()
+    assert rows and all(r["pred_count"] >= 0 and 0 <= r["prob_hotspot"] <= 1 and r["rolling_mean_7d"] > 0 for r in rows)
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["police_station"], r["time_bin"]), []).append(r)
+    for found in groups.values():
+        assert [r["rank"] for r in sorted(found, key=lambda r: (-r["prob_hotspot"], r["grid_cell"]))] == list(range(1, len(found) + 1))
+    again = jobs.next_day_hotspot_forecast(*args, overrides=small).collect()
+    assert sorted(again) == sorted(rows)
