@@ -6,13 +6,17 @@
    shingles to reach the threshold has no partner and is done.
 3. The rest is partitioned into groups of bounded size, similar classes together: those
    whose most widely held shingle is the same.
-4. The matrix stores each group's union of shingles.  A class looks up its rarest
-   shingles there; the number found bounds its overlap with any member of the group.
-5. A class is compared with the members of its own group and of the groups within the bound.
-
-No link is lost: a linked pair is in one group, or one of the two opens the other's.  Of
-many links only those that connect something new are returned, so even thousands of
-similar texts give no more links than texts.
+   A class is compared with its own group, and with the first group of its family if the
+   family fills several.  That already connects most large families.
+4. What is left are links between two connected sets of classes.  Shingles held within one
+   such set alone are left out, as in step 2.  The matrix stores each group's union of the
+   others.  A class looks up its rarest shingles there; the number found bounds its overlap
+   with any member of the group, and only groups within the bound are opened: first the
+   most promising one, which mostly connects the class, then all that are still in question.
+
+No link between two connected sets is lost: of a linked pair in two groups, the class of the
+smaller set opens the other's group.  Of many links only those that connect something new are returned, so even
+thousands of similar texts give no more links than texts.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ from kerbside.llm.components import components, stored
 from kerbside.llm.words import SPACED, hashed_words, mix, shingles, slices
 
 GROUP_TOKENS = 1 << 19
+# A task reports the shingles that it saw at least so often, and keeps track of so many.
+REPORTED, TRACKED = 16, 1 << 20
+# A shingle with more holders, and a larger share of all, is dealt out by its holders.
+FREQUENT_HOLDERS = 1 << 20
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,39 +49,86 @@ def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return sizes, mix(keys + sizes.astype(np.uint64)).view(np.int64), flat
 
 
+def _tallied(tokens: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the counts of each shingle.  Beyond ``TRACKED`` shingles all counts are lowered until so few are left."""
+    tokens, which = np.unique(tokens, return_inverse=True)
+    times = np.bincount(which, times, len(tokens)).astype(np.int64)
+    if len(tokens) > TRACKED:
+        times -= np.partition(times, -TRACKED - 1)[-TRACKED - 1]
+        tokens, times = tokens[times > 0], times[times > 0]
+    return tokens, times
+
+
 def document_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, n_shingles, set_key) per document; the set key is null for documents without words."""
+    """(id, n_shingles, set_key, common) per document; the set key is null for documents without words.
+
+    One more row per task, the only one with ``common``, counts the shingles that repeat most among its documents.
+    """
+    id_type = docs.schema[key].dataType.simpleString()
+    names = ["id", "n_shingles", "set_key", "common"]
+    counted = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, times, id_kind = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, keys, _ = _sets(part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0)], ["id", "n_shingles", "set_key"])
+                sizes, keys, flat = _sets(part.column("text"))
+                id_kind = part.column(0).type
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0), pa.nulls(len(sizes), counted)], names)
+                seen, often = np.unique(flat, return_counts=True)
+                tokens, times = _tallied(np.concatenate([tokens, seen[often > 1]]), np.concatenate([times, often[often > 1]]))
+        if (times >= REPORTED).any():
+            common = [{"token": t, "times": n} for t, n in zip(tokens[times >= REPORTED].view(np.int64).tolist(), times[times >= REPORTED].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, id_kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([common], counted)], names)
 
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, n_shingles long, set_key long")
+    return rows.mapInArrow(run, f"id {id_type}, n_shingles long, set_key long, common array<struct<token: long, times: long>>")
 
 
-def _scattered(parts: np.ndarray, n_parts: int, row: np.ndarray, row_keys: np.ndarray, row_sizes: np.ndarray, columns: list[np.ndarray]) -> Iterator[list]:
-    """Split entries by ``parts``; each piece lists its rows once, with how many entries each has, and the entries row by row."""
-    order = np.lexsort((row, parts))
-    ends = np.searchsorted(parts[order], np.arange(n_parts + 1))
-    for p in np.flatnonzero(np.diff(ends)):
-        at = order[ends[p] : ends[p + 1]]
-        rows, counts = np.unique(row[at], return_counts=True)
-        yield [int(p), row_keys[rows].tobytes(), row_sizes[rows].astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), *[c[at].tobytes() for c in columns]]
+def frequent_shingles(found: DataFrame) -> np.ndarray:
+    """The sorted shingles that too many documents hold for one task; 2^20 (8 MB) at most, whatever the table."""
+    total = found.agg(F.sum("n_shingles")).first()[0] or 0
+    least = max(FREQUENT_HOLDERS, total >> 20)
+    counts = found.where("common is not null").select(F.inline("common")).groupBy("token").agg(F.sum("times").alias("times"))
+    return np.sort(np.array([r["token"] for r in counts.where(F.col("times") > least).select("token").collect()], np.int64).view(np.uint64))
 
 
-def _table(pieces: Iterator[list], columns: list[str]) -> pa.Table:
-    names = ["part", "keys", "sizes", "counts", *columns]
-    values = list(zip(*pieces, strict=True)) or [[]] * len(names)
-    kinds = [pa.int32()] + [pa.binary()] * (len(names) - 1)
-    return pa.table([pa.array(v, kind) for v, kind in zip(values, kinds, strict=True)], names)
+def _pieces(parts: np.ndarray, row: np.ndarray, row_keys: np.ndarray, row_sizes: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """Entries cut by ``parts``: each piece lists its rows once, with how many entries each has, and the entries row by row."""
+    order = np.lexsort((row, parts))
+    parts, row = parts[order], row[order]
+    new_piece = np.ones(len(parts), bool)
+    new_piece[1:] = parts[1:] != parts[:-1]
+    new_row = new_piece.copy()
+    new_row[1:] |= row[1:] != row[:-1]
+    piece_at, row_at = np.flatnonzero(new_piece), np.flatnonzero(new_row)
+    rows = row[row_at]
+
+    def binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+        offsets = (np.append(ends, len(values)) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+    first_row = np.searchsorted(row_at, piece_at)
+    counts = np.diff(np.append(row_at, len(row))).astype(np.int32)
+    by_row = {"keys": row_keys[rows], "sizes": row_sizes[rows].astype(np.int32), "counts": counts}
+    return pa.table(
+        {"part": pa.array(parts[piece_at].astype(np.int32))}
+        | {name: binary(values, first_row) for name, values in by_row.items()}
+        | {name: binary(values[order], piece_at) for name, values in columns.items()}
+    )
 
 
 def _gathered(table: pa.Table, columns: dict[str, type]) -> tuple[np.ndarray, ...]:
     """The entries of all pieces of one part: set keys, set sizes and the given columns."""
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+    def read(name: str, kind: type) -> np.ndarray:
+        found = [np.zeros(0, kind)]
+        for chunk in table.column(name).chunks:
+            ends = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+            if len(chunk) and ends[-1] > ends[0]:
+                found.append(np.frombuffer(chunk.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(kind))
+        return np.concatenate(found)
+
     counts = read("counts", np.int32)
     return np.repeat(read("keys", np.int64), counts), np.repeat(read("sizes", np.int32), counts), *[read(n, k) for n, k in columns.items()]
 
@@ -82,11 +137,12 @@ def _part_of(values: np.ndarray, n_parts: int) -> np.ndarray:
     return ((values >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
 
 
-def shared_shingles(docs: DataFrame, text: str, percent: int, part_bytes: int = 12 << 20) -> DataFrame:
+def shared_shingles(docs: DataFrame, text: str, percent: int, frequent: np.ndarray, part_bytes: int = 12 << 20) -> DataFrame:
     """(set_key, n, tokens) of each class that may have a partner.
 
     ``tokens`` are its shingles that other classes hold too, rarest first.  The work is cut by shingle hash into parts of
-    about ``part_bytes`` of text each, so no shingle or document is hot.
+    about ``part_bytes`` of text each.  The ``frequent`` shingles (sorted) would overfill theirs: they are dealt out by
+    their holders instead, and count as held by others.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n_parts = 1 + total // part_bytes
@@ -100,8 +156,8 @@ def shared_shingles(docs: DataFrame, text: str, percent: int, part_bytes: int =
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 keep = new[row]
                 row, tokens = row[keep], tokens[keep]
-                pieces = _scattered(_part_of(tokens, n_parts), n_parts, row, keys, sizes, [tokens])
-                yield from _table(pieces, ["tokens"]).to_batches()
+                by = np.where(np.isin(tokens, frequent), mix(keys.view(np.uint64))[row], tokens)
+                yield from _pieces(_part_of(by, n_parts), row, keys, sizes, {"tokens": tokens}).to_batches()
 
     def count(table: pa.Table) -> pa.Table:
         keys, sizes, tokens = _gathered(table, {"tokens": np.uint64})
@@ -110,6 +166,7 @@ def shared_shingles(docs: DataFrame, text: str, percent: int, part_bytes: int =
         again = np.zeros(len(tokens), bool)
         again[1:] = sorted_tokens[1:] == sorted_tokens[:-1]
         again[:-1] |= again[1:]
+        again |= np.isin(sorted_tokens, frequent)
         at = order[again]
         at = at[np.lexsort((keys[at], tokens[at]))]  # copies in other tasks have sent the same set again
         t, k, n = tokens[at], keys[at], sizes[at]
@@ -117,11 +174,11 @@ def shared_shingles(docs: DataFrame, text: str, percent: int, part_bytes: int =
         first[1:] = (t[1:] != t[:-1]) | (k[1:] != k[:-1])
         t, k, n = t[first], k[first], n[first]
         _, which, holders = np.unique(t, return_inverse=True, return_counts=True)
-        holders = holders[which]
+        holders = np.where(np.isin(t, frequent), np.iinfo(np.int64).max, holders[which])
         t, k, n, holders = t[holders > 1], k[holders > 1], n[holders > 1], holders[holders > 1]
         row_keys, some, row = np.unique(k, return_index=True, return_inverse=True)
         parts = _part_of(mix(row_keys.view(np.uint64)), n_parts)
-        return _table(_scattered(parts[row], n_parts, row, row_keys, n[some], [t, holders.astype(np.int64)]), ["tokens", "holders"])
+        return _pieces(parts[row], row, row_keys, n[some], {"tokens": t, "holders": holders.astype(np.int64)})
 
     def collect(table: pa.Table) -> pa.Table:
         keys, sizes, tokens, holders = _gathered(table, {"tokens": np.int64, "holders": np.int64})
@@ -146,27 +203,52 @@ def shared_shingles(docs: DataFrame, text: str, percent: int, part_bytes: int =
 
 
 def _grouped(sets: DataFrame, group_tokens: int) -> DataFrame:
-    """Add ``group``: classes with the same most widely held shingle together, about ``group_tokens`` shingles in each at most."""
+    """Add ``group``: classes with the same most widely held shingle together, about ``group_tokens`` shingles in each at most.
+
+    Where these fill several groups, ``first`` is one of them, the same for all.
+    """
     dealt = sets.withColumn("hand", F.element_at("tokens", -1))
     hands = dealt.groupBy("hand").agg(F.sum(F.size("tokens")).alias("held"))
     total = hands.agg(F.sum("held")).first()[0] or 0
     large = hands.where(F.col("held") > group_tokens).withColumn("cuts", F.ceil(F.col("held") / group_tokens)).drop("held")
     cut = F.xxhash64("hand", F.pmod(F.xxhash64("set_key"), "cuts"))
-    return dealt.join(large, "hand", "left").withColumn("group", F.coalesce(cut, F.pmod("hand", F.lit(1 + total // group_tokens)))).drop("hand", "cuts")
+    first = F.when(F.col("cuts").isNotNull(), F.xxhash64("hand", F.lit(0).cast("long")))
+    return (
+        dealt.join(large, "hand", "left")
+        .withColumn("group", F.coalesce(cut, F.pmod("hand", F.lit(1 + total // group_tokens))))
+        .withColumn("first", first)
+        .drop("hand", "cuts")
+    )
+
 
+def _between(grouped: DataFrame, merged: DataFrame, percent: int) -> DataFrame:
+    """The classes that may have a partner outside the set they are connected with (``family``), and their shingles held there."""
+    known = merged.join(merged.groupBy("component").agg(F.count("*").alias("members")), "component").withColumnRenamed("node", "set_key")
+    placed = grouped.join(known, "set_key", "left").withColumn("family", F.coalesce("component", "set_key")).withColumn("members", F.coalesce("members", F.lit(1)))
+    own = ["set_key", "n", "group", "family", "members"]
+    held = placed.select(*own, F.posexplode("tokens").alias("at", "token"))
+    wide = held.groupBy("token").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high").select("token")
+    left = held.join(wide, "token").groupBy(own).agg(F.sort_array(F.collect_list(F.struct("at", "token")))["token"].alias("tokens"))
+    return left.where(F.size("tokens") * 100 >= percent * F.col("n"))
 
-def _opened(grouped: DataFrame, percent: int) -> DataFrame:
-    """(set_key, group): the groups, lower than its own, that a class may have a partner in."""
-    matrix = grouped.select(F.explode("tokens").alias("token"), F.col("group").alias("other")).distinct()
+
+def _opened(rest: DataFrame, percent: int, best: bool) -> DataFrame:
+    """(set_key, group): the groups in which a class may have a partner of a larger family, or only the best one of them."""
+    place = F.struct("members", "family").alias("place")
+    matrix = rest.select(F.explode("tokens").alias("token"), F.col("group").alias("other"), place).groupBy("token", "other").agg(F.max("place").alias("largest"))
     # Up to ``spare`` of a class's shared shingles may be missing from a partner.
     spare = F.size("tokens") - F.ceil(F.col("n") * percent / 100)
     asked = F.least(F.size("tokens").cast("long"), spare + F.greatest(spare, F.lit(8)))
-    probes = grouped.select("set_key", "group", (asked - spare).alias("needed"), F.explode(F.slice("tokens", F.lit(1), asked.cast("int"))).alias("token"))
-    return probes.join(matrix, "token").where("other < group").groupBy("set_key", "other", "needed").count().where("count >= needed").select("set_key", F.col("other").alias("group"))
+    probes = rest.select("set_key", "group", place, (asked - spare).alias("needed"), F.explode(F.slice("tokens", F.lit(1), asked.cast("int"))).alias("token"))
+    met = probes.join(matrix, "token").where("other <> group and largest > place")
+    found = met.groupBy("set_key", "other", "needed").agg(F.count("*").alias("held")).where("held >= needed")
+    if best:
+        return found.groupBy("set_key").agg(F.max(F.struct("held", "other"))["other"].alias("group"))
+    return found.select("set_key", F.col("other").alias("group"))
 
 
-def _compare(table: pa.Table, percent: int) -> pa.Table:
-    """(a, b): links that connect the members of one group, and its guests with them."""
+def _compare(table: pa.Table, percent: int, inside: bool) -> pa.Table:
+    """(a, b): links that connect a group's guests with members of other families, and the members if asked for."""
     table = table.combine_chunks().sort_by([("guest", "ascending"), ("set_key", "ascending")])
     keys, sizes = table.column("set_key").to_numpy(), table.column("n").to_numpy()
     members = len(keys) - int(np.sum(table.column("guest").to_numpy()))
@@ -178,7 +260,9 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
     held = np.argsort(number[: ends[members]], kind="stable")  # the members' postings, by shingle
     holder = owner[: ends[members]][held]
     first = np.searchsorted(number[: ends[members]][held], np.arange(number.max(initial=-1) + 2))
-    root = list(range(members))
+    family = table.column("family").to_numpy()
+    root = np.unique(family[:members], return_index=True, return_inverse=True)
+    root = root[1][root[2]].tolist()
 
     def root_of(x: int) -> int:
         while root[x] != x:
@@ -186,12 +270,12 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
         return x
 
     links = []
-    for one in range(len(keys)):
+    for one in range(0 if inside else members, len(keys)):
         own = number[ends[one] : ends[one + 1]]
         low, times = first[own], first[own + 1] - first[own]
         at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
         both = np.bincount(holder[at], minlength=members)
-        near = np.flatnonzero(both * 100 >= percent * (sizes[one] + sizes[:members] - both))
+        near = np.flatnonzero((both * 100 >= percent * (sizes[one] + sizes[:members] - both)) & (family[:members] != family[one]))
         if one < members:
             for other in near[near < one].tolist():
                 if (x := root_of(one)) != (y := root_of(other)):
@@ -203,20 +287,31 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
     return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def links(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """(a, b): links between classes that connect every class with all that links lead to.
+def _met(members: DataFrame, guests: DataFrame, percent: int, inside: bool) -> DataFrame:
+    """(a, b): links found by comparing the ``guests`` (set_key, group) with the members of the group they visit.
 
     The guests of a group are dealt out over several tasks if they are many; each has all members.
     """
-    grouped = stored(_grouped(sets, group_tokens), "grouped")
-    opened = stored(_opened(grouped, percent), "opened")
     most = 8192
-    tasks = opened.groupBy("group").agg(F.ceil(F.count("*") / most).alias("deals"))
-    members = grouped.join(tasks, "group", "left").select(
-        "group", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("deals", F.lit(1).cast("long")) - 1)).alias("deal"), F.lit(0).alias("guest"), "set_key", "n", "tokens"
-    )
-    guests = opened.join(tasks, "group").join(grouped.drop("group"), "set_key").select("group", F.pmod(F.xxhash64("set_key"), "deals").alias("deal"), F.lit(1).alias("guest"), "set_key", "n", "tokens")
-    return members.unionByName(guests).groupBy("group", "deal").applyInArrow(lambda table: _compare(table, percent), "a long, b long")
+    tasks = guests.groupBy("group").agg(F.ceil(F.count("*") / most).alias("deals"))
+    columns = ["group", "deal", "guest", "set_key", "n", "family", "tokens"]
+    deals = F.sequence(F.lit(0).cast("long"), F.coalesce("deals", F.lit(1).cast("long")) - 1)
+    hosts = members.join(tasks, "group", "left" if inside else "inner").withColumn("deal", F.explode(deals)).withColumn("guest", F.lit(0))
+    visits = guests.join(tasks, "group").join(members.drop("group"), "set_key").withColumn("deal", F.pmod(F.xxhash64("set_key"), "deals")).withColumn("guest", F.lit(1))
+    both = hosts.select(columns).unionByName(visits.select(columns))
+    return both.groupBy("group", "deal").applyInArrow(lambda table: _compare(table, percent, inside), "a long, b long")
+
+
+def links(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> DataFrame:
+    """(a, b): links between classes that connect every class with all that links lead to."""
+    grouped = stored(_grouped(sets, group_tokens), "grouped")
+    alone = grouped.withColumn("family", F.col("set_key"))
+    near = stored(_met(alone, grouped.where("first <> group").select("set_key", F.col("first").alias("group")), percent, True), "near")
+    for best in (True, False):
+        rest = stored(_between(grouped, components(near), percent), "rest")
+        far = _met(rest, stored(_opened(rest, percent, best), "opened"), percent, False)
+        near = near.unionByName(stored(far, "far"))
+    return near
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -229,7 +324,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     link.  Repeated rows come back repeated.  Other columns aren't read.
     """
     found = stored(document_sets(docs, key, text), "sets")
-    merged = components(links(stored(shared_shingles(docs, text, percent), "shared"), percent)).withColumnRenamed("node", "set_key")
+    frequent = frequent_shingles(found)
+    found = found.where("common is null").drop("common")
+    merged = components(links(stored(shared_shingles(docs, text, percent, frequent), "shared"), percent)).withColumnRenamed("node", "set_key")
     classes = found.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("least"))
     families = classes.join(merged, "set_key", "left").select("set_key", "least", F.coalesce("component", "set_key").alias("family"))
     smallest = families.groupBy("family").agg(F.min("least").alias("component_id"))

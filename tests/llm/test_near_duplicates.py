@@ -37,6 +37,28 @@ def test_groups_equal_brute_force(odd_documents, monkeypatch, group_tokens):
     assert got == brute_force([(r["doc_id"], r["text"]) for r in odd_documents.collect()])
 
 
+def test_frequent_shingles_are_dealt_out(odd_documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "REPORTED", 2)
+    monkeypatch.setattr(jaccard_join, "FREQUENT_HOLDERS", 2)
+    found = jaccard_join.document_sets(odd_documents, "doc_id", "text")
+    assert len(jaccard_join.frequent_shingles(found)) > 0
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_duplicate_groups(odd_documents).collect()}
+    assert got == brute_force([(r["doc_id"], r["text"]) for r in odd_documents.collect()])
+
+
+def test_a_large_family_opens_no_more_groups_as_it_grows(spark, monkeypatch):
+    """Made-up copies of one text with one word changed in each: all are connected through their family's first group."""
+    monkeypatch.setattr(jaccard_join.links, "__defaults__", (2000,))
+    opened = []
+    look = jaccard_join._opened
+    monkeypatch.setattr(jaccard_join, "_opened", lambda *a: opened.append(look(*a)) or opened[-1])
+    words = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join([*words[: i % 120], f"x{i}", *words[i % 120 + 1 :]])) for i in range(240)]
+    got = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in got} == {0} and len(got) == 240
+    assert opened[0].count() < 240 and opened[1].count() == 0
+
+
 def test_no_documents(odd_documents):
     assert jaccard_join.near_duplicate_groups(odd_documents.limit(0)).count() == 0
 
