@@ -8,15 +8,16 @@
    whose most widely held shingle is the same.
    A class is compared with its own group, and with the first group of its family if the
    family fills several.  That already connects most large families.
-4. What is left are links between two connected sets of classes.  Shingles held within one
-   such set alone are left out, as in step 2.  The matrix stores each group's union of the
-   others.  A class looks up its rarest shingles there; the number found bounds its overlap
-   with any member of the group, and only groups within the bound are opened: first the
-   most promising one, which mostly connects the class, then all that are still in question.
+4. What is left are links between two connected sets of classes.  The matrix stores each
+   group's union of shingles.  A class looks up its rarest shingles there, as far as another
+   connected set holds them; the number found bounds its overlap with any such member of the
+   group, and only groups within the bound are opened.
 
 No link between two connected sets is lost: of a linked pair in two groups, the class of the
-smaller set opens the other's group.  Of many links only those that connect something new are returned, so even
-thousands of similar texts give no more links than texts.
+set with the larger number opens the other's group.  A set's number is its least key, so
+large sets mostly have small ones and are visited rather than visiting.  Of many links only
+those that connect something new are returned, so even thousands of similar texts give no
+more links than texts.
 """
 
 from __future__ import annotations
@@ -69,14 +70,18 @@ def document_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     counted = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, times, id_kind = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
+        tokens, times, id_kind = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], None
         for batch in batches:
             for part in slices(batch, "text"):
                 sizes, keys, flat = _sets(part.column("text"))
                 id_kind = part.column(0).type
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), pa.array(keys, mask=sizes == 0), pa.nulls(len(sizes), counted)], names)
                 seen, often = np.unique(flat, return_counts=True)
-                tokens, times = _tallied(np.concatenate([tokens, seen[often > 1]]), np.concatenate([times, often[often > 1]]))
+                tokens.append(seen[often > 1])
+                times.append(often[often > 1])
+                if sum(map(len, tokens)) > 2 * TRACKED:
+                    tokens, times = ([x] for x in _tallied(np.concatenate(tokens), np.concatenate(times)))
+        tokens, times = _tallied(np.concatenate(tokens), np.concatenate(times))
         if (times >= REPORTED).any():
             common = [{"token": t, "times": n} for t, n in zip(tokens[times >= REPORTED].view(np.int64).tolist(), times[times >= REPORTED].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.nulls(1, id_kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([common], counted)], names)
@@ -221,30 +226,15 @@ def _grouped(sets: DataFrame, group_tokens: int) -> DataFrame:
     )
 
 
-def _between(grouped: DataFrame, merged: DataFrame, percent: int) -> DataFrame:
-    """The classes that may have a partner outside the set they are connected with (``family``), and their shingles held there."""
-    known = merged.join(merged.groupBy("component").agg(F.count("*").alias("members")), "component").withColumnRenamed("node", "set_key")
-    placed = grouped.join(known, "set_key", "left").withColumn("family", F.coalesce("component", "set_key")).withColumn("members", F.coalesce("members", F.lit(1)))
-    own = ["set_key", "n", "group", "family", "members"]
-    held = placed.select(*own, F.posexplode("tokens").alias("at", "token"))
-    wide = held.groupBy("token").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high").select("token")
-    left = held.join(wide, "token").groupBy(own).agg(F.sort_array(F.collect_list(F.struct("at", "token")))["token"].alias("tokens"))
-    return left.where(F.size("tokens") * 100 >= percent * F.col("n"))
-
-
-def _opened(rest: DataFrame, percent: int, best: bool) -> DataFrame:
-    """(set_key, group): the groups in which a class may have a partner of a larger family, or only the best one of them."""
-    place = F.struct("members", "family").alias("place")
-    matrix = rest.select(F.explode("tokens").alias("token"), F.col("group").alias("other"), place).groupBy("token", "other").agg(F.max("place").alias("largest"))
+def _opened(placed: DataFrame, percent: int) -> DataFrame:
+    """(set_key, group): the groups in which a class may have a partner of a ``family`` before its own."""
+    matrix = placed.select(F.explode("tokens").alias("token"), F.col("group").alias("other"), "family").groupBy("token", "other").agg(F.min("family").alias("least"))
     # Up to ``spare`` of a class's shared shingles may be missing from a partner.
     spare = F.size("tokens") - F.ceil(F.col("n") * percent / 100)
     asked = F.least(F.size("tokens").cast("long"), spare + F.greatest(spare, F.lit(8)))
-    probes = rest.select("set_key", "group", place, (asked - spare).alias("needed"), F.explode(F.slice("tokens", F.lit(1), asked.cast("int"))).alias("token"))
-    met = probes.join(matrix, "token").where("other <> group and largest > place")
-    found = met.groupBy("set_key", "other", "needed").agg(F.count("*").alias("held")).where("held >= needed")
-    if best:
-        return found.groupBy("set_key").agg(F.max(F.struct("held", "other"))["other"].alias("group"))
-    return found.select("set_key", F.col("other").alias("group"))
+    probes = placed.select("set_key", "group", "family", (asked - spare).alias("needed"), F.explode(F.slice("tokens", F.lit(1), asked.cast("int"))).alias("token"))
+    met = probes.join(matrix, "token").where("other <> group and least < family").groupBy("set_key", "other", "needed").count()
+    return met.where("count >= needed").select("set_key", F.col("other").alias("group"))
 
 
 def _compare(table: pa.Table, percent: int, inside: bool) -> pa.Table:
@@ -307,11 +297,8 @@ def links(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> Da
     grouped = stored(_grouped(sets, group_tokens), "grouped")
     alone = grouped.withColumn("family", F.col("set_key"))
     near = stored(_met(alone, grouped.where("first <> group").select("set_key", F.col("first").alias("group")), percent, True), "near")
-    for best in (True, False):
-        rest = stored(_between(grouped, components(near), percent), "rest")
-        far = _met(rest, stored(_opened(rest, percent, best), "opened"), percent, False)
-        near = near.unionByName(stored(far, "far"))
-    return near
+    placed = grouped.join(components(near).withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("family", F.coalesce("component", "set_key"))
+    return near.unionByName(_met(placed, stored(_opened(placed, percent), "opened"), percent, False))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
