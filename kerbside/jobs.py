@@ -190,6 +190,11 @@ def hotspot_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     return zones.hotspot_zones(lag_features(spark, base_dir))
 
 
+def emerging_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active cells around which tickets are both concentrated and rising from week to week."""
+    return zones.emerging_hotspots(_grid(spark, base_dir))
+
+
 # ---- splits ------------------------------------------------------------------------------
 def split_class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, positives, negatives and boosted-model class weight per side of the split date."""
