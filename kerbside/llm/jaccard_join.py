@@ -65,7 +65,6 @@ def document_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     One more row per task, the only one with ``common``, counts the shingles that repeat most among its documents.
     """
-    id_type = docs.schema[key].dataType.simpleString()
     names = ["id", "n_shingles", "set_key", "common"]
     counted = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int64())]))
 
@@ -87,7 +86,7 @@ def document_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.nulls(1, id_kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([common], counted)], names)
 
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"id {id_type}, n_shingles long, set_key long, common array<struct<token: long, times: long>>")
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, n_shingles long, set_key long, common array<struct<token: long, times: long>>")
 
 
 def frequent_shingles(found: DataFrame) -> np.ndarray:
