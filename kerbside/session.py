@@ -52,6 +52,23 @@ def hand_over_in_small_batches(spark: SparkSession, most_bytes: int = 8 << 20) -
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(most_bytes))
 
 
+def size_tasks(spark: SparkSession, path: str, scan_bytes: int = 32 << 20, shuffle_bytes: int = 8 << 20) -> None:
+    """Let the session's tasks stay small when it reads the table at ``path``, however large that is.
+
+    Scans are cut into parts of at most ``scan_bytes``, and shuffles begin with a partition for each
+    ``shuffle_bytes`` of the table; Spark joins those that turn out small.  Smaller parts and
+    more partitions that the session has already are kept.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    size = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+    if jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes")) > scan_bytes:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(scan_bytes))
+    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if size // shuffle_bytes > int(spark.conf.get(first, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(first, str(size // shuffle_bytes))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint directory for a job's own tables."""
     base = checkpoint_dir(spark)

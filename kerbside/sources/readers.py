@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from kerbside.functions.text import null_if_token
+from kerbside.session import size_tasks
 from kerbside.sources import schemas
 
 # Columns whose text is kept verbatim: fixed-format keys that are never null.
@@ -33,6 +34,7 @@ def with_null_tokens(df: DataFrame) -> DataFrame:
 def read_raw(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Scan one raw table with its declared schema; ``columns`` prunes the scan."""
     schema = schemas.BY_NAME[name]
+    size_tasks(spark, table_path(base_dir, name))
     df = spark.read.schema(schema).parquet(table_path(base_dir, name))
     if columns is not None:
         df = df.select(*columns)
