@@ -33,3 +33,21 @@ def test_larger_tables_get_more_partitions(spark, settings, tmp_path):
     assert settings.get("spark.sql.files.maxPartitionBytes") == str(1 << 20)
     size_tasks(spark, path)
     assert int(settings.get(FIRST)) > 3 * few  # never fewer than before
+
+
+def test_a_slot_is_shuffled_once_not_once_per_lag(spark):
+    sparse = spark.createDataFrame([("a", 0, 1, 2), ("a", 0, 2, 3), ("b", 1, 2, 5)], "grid_cell string, time_bin int, day int, n int")
+    sums = shifted_slot_sums(sparse, F.col("day"), {"": "n"})
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+    assert {(r["grid_cell"], r["_target"]): r["lag_1d"] for r in sums.where("lag_1d > 0").collect()} == {("a", 2): 2, ("a", 3): 3, ("b", 3): 5}
+
+
+def test_grid_rows_are_joined_with_incidents_by_the_cell_alone(spark):
+    grid = spark.sql("select 'a' grid_cell, date'2024-01-02' date, explode(array(1, 2)) time_bin union all select 'b', date'2024-01-02', 1")
+    events = spark.sql("select explode(array('a', 'a', 'c')) grid_cell, date'2024-01-02' date, 1 time_bin, true in_box, 'Accident' cause union all select 'a', null, null, true, ''")
+    rows = incidents.enrich(grid, events)
+    assert {(r[0], r[2]): (r["total_historical_events"], r["active_event_count"], r["event_count_accident"]) for r in rows.collect()} == {
+        ("a", 1): (3, 2, 2), ("a", 2): (3, 0, 2), ("b", 1): (0, 0, 0)
+    }
+    assert "date#" not in "".join(line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line)
