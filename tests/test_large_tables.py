@@ -51,3 +51,19 @@ def test_grid_rows_are_joined_with_incidents_by_the_cell_alone(spark):
         ("a", 1): (3, 2, 2), ("a", 2): (3, 0, 2), ("b", 1): (0, 0, 0)
     }
     assert "date#" not in "".join(line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line)
+
+
+def test_streams_hold_no_tickets_in_memory(spark, settings, tmp_path):
+    settings.set(FIRST, "7")
+    row = (1, 12.9, 77.6, "2024-01-01 01:00:00", "2024-02-01 00:00:00", "approved", "NO PARKING", None, None, None, None)
+    spark.createDataFrame([row], schemas.VIOLATIONS).write.parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema(schemas.VIOLATIONS).parquet(str(tmp_path / "inbox"))
+    outputs = ValidationOutputs(spark, str(tmp_path / "validated"))
+    query = start_validation(stream, outputs, str(tmp_path / "a"))
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"] and outputs.prepared().count() == 1
+    table = SlotCounts(spark, str(tmp_path / "counts"))
+    query = start_slot_counts(stream, table, str(tmp_path / "b"))
+    query.awaitTermination()
+    assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert table.counts().count() == 1
