@@ -18,6 +18,8 @@ from kerbside.config import DEFAULT_SEVERITY, SEVERITY_WEIGHTS
 # Characters whose removal turns a loosely quoted list into comma text.
 _LIST_PUNCTUATION = "[]\"'"
 _END_MARK = "end of offences"
+# How every JSON value starts, after the brackets of any lists around it.
+_JSON_START = r"^\s*(\[\s*)*([\]\"{0-9-]|true|false|null)"
 
 
 def _weights_map(weights: dict) -> Column:
@@ -27,6 +29,11 @@ def _weights_map(weights: dict) -> Column:
     return F.create_map(*pairs)
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _max_weight(names: Column, weights: dict, default: int) -> Column:
     wmap = _weights_map(weights)
     scored = F.transform(names, lambda n: F.coalesce(F.try_element_at(wmap, F.upper(F.trim(n))), F.lit(default)))
@@ -48,26 +55,29 @@ def json_names(text: Column) -> Column:
 
     ``try_parse_json`` accepts trailing text after a value, so the text is
     parsed in a list with an end mark after it: only if the parser has read
-    one value and then the mark was the text one whole value.
+    one value and then the mark was the text one whole value.  Text that starts
+    like no JSON value is not parsed, for a failed parse costs far more than a good one.
     """
-    t = F.trim(text)
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END_MARK}"]'))), "$", "array<variant>")
-    one_value = (F.array_size(wrapped) == 2) & F.coalesce(_string_or_null(F.get(wrapped, 1)) == _END_MARK, F.lit(False))
-    value = F.get(wrapped, 0)
-    kind = F.schema_of_variant(value)
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    return F.when(
-        one_value,
-        F.when(kind.startswith("ARRAY"), F.transform(elements, _string_or_null)).otherwise(
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.trim(text), F.lit(f',"{_END_MARK}"]')))
+    parts = F.when(text.rlike(_JSON_START), F.try_variant_get(parsed, "$", "array<variant>"))
+
+    def of_value(value: Column) -> Column:
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        return F.when(F.schema_of_variant(value).startswith("ARRAY"), F.transform(elements, _string_or_null)).otherwise(
             F.array(_string_or_null(value))
-        ),
-    )
+        )
+
+    def of_parts(parts: Column) -> Column:
+        one_value = (F.array_size(parts) == 2) & F.coalesce(_string_or_null(F.get(parts, 1)) == _END_MARK, F.lit(False))
+        return F.when(one_value, of_value(F.get(parts, 0)))
+
+    return _with(parts, of_parts)
 
 
 def ticket_severity(text: Column, weights: dict = SEVERITY_WEIGHTS, default: int = DEFAULT_SEVERITY) -> Column:
     """Loader severity of a (null-token cleaned) ``violation_type`` text."""
-    names = F.coalesce(json_names(text), comma_names(text))
-    return F.when(text.isNull(), F.lit(default)).otherwise(_max_weight(names, weights, default))
+    weight = _with(F.coalesce(json_names(text), comma_names(text)), lambda names: _max_weight(names, weights, default))
+    return F.when(text.isNull(), F.lit(default)).otherwise(weight)
 
 
 def dashboard_severity(text: Column, weights: dict = SEVERITY_WEIGHTS, default: int = DEFAULT_SEVERITY) -> Column:

@@ -53,6 +53,14 @@ def test_grid_rows_are_joined_with_incidents_by_the_cell_alone(spark):
     assert "date#" not in "".join(line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line)
 
 
+def test_text_that_only_looks_like_json(spark):
+    texts = {"['DOUBLE PARKING']": 5, "[DOUBLE PARKING, X]": 5, "[ [\"DOUBLE PARKING\"]]": 1, "null": 1, "\t[\"DOUBLE PARKING\"]": 5, "no parking, x": 3, "[-1, \"NO PARKING\"]": 3}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", severity.ticket_severity(F.col("t")).alias("s"))
+    assert {r["t"]: r["s"] for r in rows.collect()} == texts
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("end of offences") <= 3  # parsed in one place
+
+
 def test_streams_hold_no_tickets_in_memory(spark, settings, tmp_path):
     settings.set(FIRST, "7")
     row = (1, 12.9, 77.6, "2024-01-01 01:00:00", "2024-02-01 00:00:00", "approved", "NO PARKING", None, None, None, None)
