@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from kerbside import jobs
 from kerbside.config import DEFAULT
 from kerbside.operators.markers import Markers
-from kerbside.plans import forecast, incidents, ingest
+from kerbside.operators.reuse import stored
+from kerbside.plans import evaluation, forecast, incidents, ingest
 from kerbside.plans.grid import TicketGrid
 from kerbside.session import scratch_path
-from kerbside.sources import readers
+from kerbside.sources import readers, schemas
 
 # The published tables and the folders that the writers below give them.
 PUBLISHED = {
@@ -51,9 +52,12 @@ def write_incidents(spark: SparkSession, base_dir: str, out: str) -> None:
     jobs.ingest_incidents(spark, base_dir).write.parquet(f"{out}/incidents")
 
 
-def write_grids(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
-    """The dense ``grid``, the sorted ``features`` and ``enhanced_features`` with incidents; returns the size figures."""
-    grid = TicketGrid(jobs.ingest_violations(spark, base_dir), DEFAULT)
+def write_grids(spark: SparkSession, base_dir: str, out: str, tickets: DataFrame | None = None) -> DataFrame:
+    """The dense ``grid``, the sorted ``features`` and ``enhanced_features`` with incidents; returns the size figures.
+
+    ``tickets`` is the prepared ticket table if it is stored already.
+    """
+    grid = TicketGrid(jobs.ingest_violations(spark, base_dir) if tickets is None else tickets, DEFAULT)
     grid.dense.write.parquet(f"{out}/grid")
     write_sorted(grid.lag_features, f"{out}/features")
     features = spark.read.parquet(f"{out}/features")
@@ -66,16 +70,21 @@ def write_sorted(features: DataFrame, path: str) -> None:
     features.repartitionByRange(*GRID_ORDER).sortWithinPartitions(*GRID_ORDER).write.parquet(path)
 
 
-def write_station_models(spark: SparkSession, base_dir: str, out: str) -> None:
-    """``station_coefficients``: each station's fitted trend and weekday offsets, for forecasts without a new fit."""
-    forecast.trend_coefficients(jobs.station_daily_counts(spark, base_dir)).write.parquet(f"{out}/station_coefficients")
+def write_station_models(spark: SparkSession, base_dir: str, out: str, daily: DataFrame | None = None) -> None:
+    """``station_coefficients``: each station's fitted trend and weekday offsets, for forecasts without a new fit.
+
+    ``daily`` is the table of station days if it is stored already.
+    """
+    daily = jobs.station_daily_counts(spark, base_dir) if daily is None else daily
+    forecast.trend_coefficients(daily).write.parquet(f"{out}/station_coefficients")
 
 
 def write_evaluation(spark: SparkSession, base_dir: str, out: str) -> None:
     """``predictions`` by variant and model without copies, and a leaderboard file per task and variant, best model first."""
     jobs.dedupe_predictions(spark, base_dir).hint("rebalance", "variant", "model").write.partitionBy("variant", "model").parquet(f"{out}/predictions")
-    for task, board in (("regression", jobs.leaderboard_regression), ("classification", jobs.leaderboard_classification)):
-        ranked = board(spark, base_dir).repartition("variant").sortWithinPartitions("variant", "place")
+    stored_rows = spark.read.schema(schemas.PREDICTIONS).parquet(f"{out}/predictions")
+    for task, board in (("regression", evaluation.leaderboard_regression), ("classification", evaluation.leaderboard_classification)):
+        ranked = board(stored_rows).repartition("variant").sortWithinPartitions("variant", "place")
         ranked.write.partitionBy("variant").parquet(f"{out}/leaderboard_{task}")
 
 
@@ -95,9 +104,12 @@ def publish(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     folder = f"{out}/{run}"
     write_tickets(spark, base_dir, folder).write.parquet(f"{folder}/dropped_tickets")
     write_incidents(spark, base_dir, folder)
-    write_grids(spark, base_dir, folder).write.parquet(f"{folder}/grid_statistics")
-    write_station_models(spark, base_dir, folder)
-    jobs.station_trend_forecast(spark, base_dir).write.parquet(f"{folder}/station_forecast")
+    # The other tables start from the stored tickets, so the exports are put in order once.
+    tickets = spark.read.schema(jobs.ingest_violations(spark, base_dir).schema).parquet(f"{folder}/tickets").select(*ingest.TICKET_COLUMNS)
+    write_grids(spark, base_dir, folder, tickets).write.parquet(f"{folder}/grid_statistics")
+    daily = stored(forecast.station_daily_counts(tickets), "station-days")
+    write_station_models(spark, base_dir, folder, daily)
+    forecast.trend_forecast(daily, DEFAULT).write.parquet(f"{folder}/station_forecast")
     write_evaluation(spark, base_dir, folder)
     done.add(run)
     return reduce(DataFrame.unionByName, [_figures(published(spark, out, name), name) for name in PUBLISHED])

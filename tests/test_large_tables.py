@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside import jobs, outputs
 from kerbside.functions import severity
 from kerbside.operators.lags import shifted_slot_sums
 from kerbside.plans import incidents
@@ -75,3 +76,13 @@ def test_streams_hold_no_tickets_in_memory(spark, settings, tmp_path):
     query.awaitTermination()
     assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
     assert table.counts().count() == 1
+
+
+def test_publishing_orders_the_exports_once(spark, root, tmp_path, monkeypatch):
+    read, ran = [], jobs.station_daily_counts
+    monkeypatch.setattr(jobs, "station_daily_counts", lambda *a: read.append(a) or ran(*a))
+    report = outputs.publish(spark, f"{root}/sf0.001", str(tmp_path / "published"))
+    assert not read
+    rows = {r["table_name"]: r["n_rows"] for r in report.collect()}
+    assert rows["tickets"] == jobs.ingest_violations(spark, f"{root}/sf0.001").count()
+    assert rows["station_forecast"] == jobs.station_trend_forecast(spark, f"{root}/sf0.001").count()
