@@ -192,3 +192,16 @@ def test_next_day_forecast_ranks_each_stations_cells(spark, root, tmp_path):
         assert [r["rank"] for r in sorted(found, key=lambda r: (-r["prob_hotspot"], r["grid_cell"]))] == list(range(1, len(found) + 1))
     again = jobs.next_day_hotspot_forecast(*args, overrides=small).collect()
     assert sorted(again) == sorted(rows)
+
+
+def test_the_network_trains_on_all_cores(spark, tmp_path, monkeypatch):
+    rows = spark.range(2000).select(
+        F.col("id").cast("string").alias("grid_cell"), F.lit("2024-01-01").cast("date").alias("date"), F.lit(1).alias("time_bin"),
+        (F.col("id") % 5 == 0).cast("int").alias("is_hotspot"), *[F.rand(i).alias(c) for i, c in enumerate(training.feature_columns("base"))],
+    )
+    fitted = []
+    monkeypatch.setattr(training.Pipeline, "fit", lambda self, train: fitted.append(train.groupBy(F.spark_partition_id()).count().collect()) or 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        training.train_neural(training.RunFolder(spark, str(tmp_path)), rows.coalesce(1), "base", jobs.DEFAULT.split_date, 42)
+    sizes = [r["count"] for r in fitted[0]]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.1 * min(sizes) and sum(sizes) == 2000
