@@ -10,6 +10,8 @@ trimmed; unknown names weigh the default.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ _LIST_PUNCTUATION = "[]\"'"
 _END_MARK = "end of offences"
 # How every JSON value starts, after the brackets of any lists around it.
 _JSON_START = r"^\s*(\[\s*)*([\]\"{0-9-]|true|false|null)"
+# A list of names in quotes of one kind, without escapes, commas, brackets, or spaces at their ends: both rules find the same names.
+_NAME = r"[!#-&(-+\--Z^-~]++( ++[!#-&(-+\--Z^-~]++)*+"
+_QUOTED_LIST = r"^ *+\[ *+(" + "|".join(f"{q}{_NAME}{q}( *+, *+{q}{_NAME}{q})*+" for q in "\"'") + r") *+\] *+\z"
 
 
 def _weights_map(weights: dict) -> Column:
@@ -74,10 +79,26 @@ def json_names(text: Column) -> Column:
     return _with(parts, of_parts)
 
 
+def _heaviest_quoted(text: Column, weights: dict, default: int) -> Column:
+    """The heaviest weight above ``default`` of a name that stands in quotes in ``text``, else ``default``."""
+    found = F
+    for weight in sorted({w for w in weights.values() if w > default}, reverse=True):
+        names = "|".join(re.escape(name) for name, w in weights.items() if w == weight)
+        found = found.when(F.upper(text).rlike(f"[\"']({names})[\"']"), F.lit(int(weight)))
+    return F.lit(default) if found is F else found.otherwise(F.lit(default))
+
+
 def ticket_severity(text: Column, weights: dict = SEVERITY_WEIGHTS, default: int = DEFAULT_SEVERITY) -> Column:
-    """Loader severity of a (null-token cleaned) ``violation_type`` text."""
+    """Loader severity of a (null-token cleaned) ``violation_type`` text.
+
+    Most texts are plain lists of quoted names.  In these the heavy names are searched for directly, which
+    costs far less than taking the text apart.
+    """
     weight = _with(F.coalesce(json_names(text), comma_names(text)), lambda names: _max_weight(names, weights, default))
-    return F.when(text.isNull(), F.lit(default)).otherwise(weight)
+    severity = F.when(text.isNull(), F.lit(default))
+    if min(weights.values(), default=default) >= default:
+        severity = severity.when(text.rlike(_QUOTED_LIST), _heaviest_quoted(text, weights, default))
+    return severity.otherwise(weight)
 
 
 def dashboard_severity(text: Column, weights: dict = SEVERITY_WEIGHTS, default: int = DEFAULT_SEVERITY) -> Column:

@@ -31,6 +31,17 @@ def test_json_severity_needs_one_whole_value(spark):
     assert {r["t"]: r["s"] for r in got} == rows
 
 
+def test_heavy_names_are_found_without_taking_plain_lists_apart(spark):
+    plain = {'["NO ENTRY", "double parking"]': 5, "['PARKING ON FOOTPATH','X']": 2, '["NO PARKING ZONE"]': 1, ' [ "NO PARKING" ] ': 3}
+    other = {'["A\',\'DOUBLE PARKING"]': 1, '["NO PARKING, DOUBLE PARKING"]': 1, '[" DOUBLE PARKING "]': 5, '["DOUBLE\\u0020PARKING"]': 5}
+    text = F.col("t")
+    rows = spark.createDataFrame([(t,) for t in plain | other], "t string").select(
+        "t", severity.ticket_severity(text).alias("s"), F.when(text.rlike(severity._QUOTED_LIST), severity._heaviest_quoted(text, severity.SEVERITY_WEIGHTS, 1)).alias("direct")
+    ).collect()
+    assert {r["t"]: r["s"] for r in rows} == plain | other
+    assert {r["t"]: r["direct"] for r in rows} == plain | dict.fromkeys(other)
+
+
 def test_time_text_must_match_to_its_very_end(spark):
     texts = ["2024-01-02 03:04:05", "2024-01-02T03:04:05.5+00:00", "2024-01-02 03:04:05\n", "2024-13-02 03:04:05", "NA"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(timefields.utc_timestamp(F.col("t")).isNotNull().alias("ok")).collect()
