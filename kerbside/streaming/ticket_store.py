@@ -17,6 +17,10 @@ table).
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,14 +76,39 @@ class TicketStore:
         With ``force`` a committed batch is written anew beside its valid version, which
         stands until the new marker is there.
         """
-        attempt = self._attempts().get(batch_id, 0)
-        if attempt and not force:
-            return False
-        rows = latest_by_key(raw_batch.select(*RAW_COLUMNS), ["id"], "updated_datetime")
-        rows.write.mode("overwrite").parquet(self._folder(batch_id, attempt + 1))
-        _written_here.add(self._folder(batch_id, attempt + 1))
-        self._applied.add(f"{batch_id}.{attempt + 1}")
-        return True
+        return bool(self.apply_all([(batch_id, raw_batch, force)]))
+
+    def apply_all(self, batches: Iterable[tuple[str, DataFrame, bool]], at_once: int = 8) -> list[str]:
+        """Merge (batch id, raw export rows, force) in the given order, as :meth:`apply` does; returns the ids that were not skipped.
+
+        Small batches leave most of a cluster idle, so several are written ``at_once``.  They are still committed
+        one after another: a stop or a failed batch leaves all later ones uncommitted.
+        """
+        attempts, applied, writing = self._attempts(), [], deque()
+
+        def commit_first() -> None:
+            batch_id, attempt, written = writing.popleft()
+            written.result()
+            _written_here.add(self._folder(batch_id, attempt))
+            self._applied.add(f"{batch_id}.{attempt}")
+            applied.append(batch_id)
+
+        with ThreadPoolExecutor(at_once) as pool:
+            for batch_id, raw_batch, force in batches:
+                attempt = attempts.get(batch_id, 0)
+                if attempt and not force:
+                    continue
+                attempts[batch_id] = attempt + 1
+                writing.append((batch_id, attempt + 1, pool.submit(self._write, raw_batch, self._folder(batch_id, attempt + 1))))
+                if len(writing) > at_once:
+                    commit_first()
+            while writing:
+                commit_first()
+        return applied
+
+    @staticmethod
+    def _write(raw_batch: DataFrame, folder: str) -> None:
+        latest_by_key(raw_batch.select(*RAW_COLUMNS), ["id"], "updated_datetime").write.mode("overwrite").parquet(folder)
 
     def compact(self, s: Settings = DEFAULT) -> None:
         """Write the newest version of every ticket, prepared, as one snapshot; it stands for all batches so far.

@@ -126,3 +126,17 @@ def test_compaction_keeps_the_newest_version_of_every_ticket(spark, tmp_path):
     rows = again.snapshot().collect()
     again.compact()
     assert sorted(map(str, again.snapshot().collect())) == sorted(map(str, rows))
+
+
+def test_batches_written_together_are_committed_in_order(spark, tmp_path):
+    row = lambda n, day, status: (n, 12.9, 77.6, "2024-01-01 00:00:00", f"2024-02-{day:02d} 00:00:00", status, None, None, None, None)
+    batch = lambda *rows: spark.createDataFrame([*rows], ", ".join(f"{c} {'bigint' if c == 'id' else 'double' if c in ('latitude', 'longitude') else 'string'}" for c in RAW_COLUMNS))
+    broken = batch(row(3, 3, "approved")).withColumn("latitude", F.raise_error(F.lit("made up for the test")).cast("double"))
+    days = [("1", batch(row(1, 1, "approved")), False), ("2", batch(row(1, 2, "rejected"), row(2, 2, "approved")), False), ("2", batch(row(1, 2, "rejected"), row(2, 2, "approved")), True)]
+    store = TicketStore(spark, str(tmp_path / "store"))
+    with pytest.raises(Exception, match="made up"):
+        store.apply_all([*days, ("3", broken, False), ("4", batch(row(4, 4, "approved")), False)])
+    assert store.applied() == ["1", "2"]
+    again = TicketStore(spark, store.root)
+    assert again.apply_all([*days[:2], ("3", batch(row(1, 1, "approved")), False)]) == ["3"]
+    assert {(r["id"], r["status"]) for r in again.prepared().collect()} == {(1, "rejected"), (2, "approved")}
