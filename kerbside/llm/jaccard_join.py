@@ -1,14 +1,17 @@
 """Near-duplicate groups by an exact Jaccard self-join over word shingles, with a token-group matrix.
 
 1. A document's set is its distinct five-word shingles.  Equal sets form one class.
-2. The shingles are counted over all classes.  A shingle held by one class alone can't
+2. Of each class only the shingles with the smallest hashes are looked up first, a little more
+   than may be missing from a partner.  Two near-duplicates surely have some of these in common;
+   a class that finds too few of its own elsewhere has no partner and is done.
+3. All shingles of the other classes are counted.  A shingle held by one class alone can't
    be part of an overlap, so it is left out from here on; a class with too few other
-   shingles to reach the threshold has no partner and is done.
-3. The rest is partitioned into groups of bounded size, similar classes together: those
+   shingles to reach the threshold is done as well.
+4. The rest is partitioned into groups of bounded size, similar classes together: those
    whose most widely held shingle is the same.
    A class is compared with its own group, and with the first group of its family if the
    family fills several.  That already connects most large families.
-4. What is left are links between two connected sets of classes.  The matrix stores each
+5. What is left are links between two connected sets of classes.  The matrix stores each
    group's union of shingles.  A class looks up its rarest shingles there, as far as another
    connected set holds them; the number found bounds its overlap with any such member of the
    group, and only groups within the bound are opened.
@@ -37,6 +40,10 @@ GROUP_TOKENS = 1 << 19
 REPORTED, TRACKED = 16, 1 << 20
 # A shingle with more holders, and a larger share of all, is dealt out by its holders.
 FREQUENT_HOLDERS = 1 << 20
+# The work is cut into parts of about so many shingles.
+PART_SHINGLES = 3 << 19
+# The sketch of the classes that may have a partner has so many words of 64 bits at most (8 MB).
+SKETCH_WORDS = 1 << 20
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,6 +104,28 @@ def frequent_shingles(found: DataFrame) -> np.ndarray:
     return np.sort(np.array([r["token"] for r in counts.where(F.col("times") > least).select("token").collect()], np.int64).view(np.uint64))
 
 
+def _binary(values: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut where ``begins`` says."""
+    offsets = (np.append(begins, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _packed(parts: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each part with all its entries; ``parts`` is sorted."""
+    begins = np.flatnonzero(np.diff(parts, prepend=-1))
+    return pa.table({"part": pa.array(parts[begins].astype(np.int32))} | {name: _binary(values, begins) for name, values in columns.items()})
+
+
+def _read(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The values of all pieces in a binary column."""
+    found = [np.zeros(0, kind)]
+    for chunk in table.column(name).chunks:
+        ends = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+        if len(chunk) and ends[-1] > ends[0]:
+            found.append(np.frombuffer(chunk.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(kind))
+    return np.concatenate(found)
+
+
 def _pieces(parts: np.ndarray, row: np.ndarray, row_keys: np.ndarray, row_sizes: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
     """Entries cut by ``parts``: each piece lists its rows once, with how many entries each has, and the entries row by row."""
     order = np.lexsort((row, parts))
@@ -107,56 +136,134 @@ def _pieces(parts: np.ndarray, row: np.ndarray, row_keys: np.ndarray, row_sizes:
     new_row[1:] |= row[1:] != row[:-1]
     piece_at, row_at = np.flatnonzero(new_piece), np.flatnonzero(new_row)
     rows = row[row_at]
-
-    def binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-        offsets = (np.append(ends, len(values)) * values.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-
     first_row = np.searchsorted(row_at, piece_at)
     counts = np.diff(np.append(row_at, len(row))).astype(np.int32)
     by_row = {"keys": row_keys[rows], "sizes": row_sizes[rows].astype(np.int32), "counts": counts}
     return pa.table(
         {"part": pa.array(parts[piece_at].astype(np.int32))}
-        | {name: binary(values, first_row) for name, values in by_row.items()}
-        | {name: binary(values[order], piece_at) for name, values in columns.items()}
+        | {name: _binary(values, first_row) for name, values in by_row.items()}
+        | {name: _binary(values[order], piece_at) for name, values in columns.items()}
     )
 
 
 def _gathered(table: pa.Table, columns: dict[str, type]) -> tuple[np.ndarray, ...]:
     """The entries of all pieces of one part: set keys, set sizes and the given columns."""
-
-    def read(name: str, kind: type) -> np.ndarray:
-        found = [np.zeros(0, kind)]
-        for chunk in table.column(name).chunks:
-            ends = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
-            if len(chunk) and ends[-1] > ends[0]:
-                found.append(np.frombuffer(chunk.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(kind))
-        return np.concatenate(found)
-
-    counts = read("counts", np.int32)
-    return np.repeat(read("keys", np.int64), counts), np.repeat(read("sizes", np.int32), counts), *[read(n, k) for n, k in columns.items()]
+    counts = _read(table, "counts", np.int32)
+    by_row = [np.repeat(_read(table, name, kind), counts) for name, kind in (("keys", np.int64), ("sizes", np.int32))]
+    return *by_row, *[_read(table, name, kind) for name, kind in columns.items()]
 
 
 def _part_of(values: np.ndarray, n_parts: int) -> np.ndarray:
     return ((values >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
 
 
-def shared_shingles(docs: DataFrame, text: str, percent: int, frequent: np.ndarray, part_bytes: int = 12 << 20) -> DataFrame:
+def _unseen(keys: np.ndarray, sizes: np.ndarray, seen: set[int]) -> np.ndarray:
+    """True for the first row of each set that has shingles and isn't in ``seen`` yet; adds them to it."""
+    return np.array([k not in seen and not seen.add(k) for k in keys.tolist()], bool) & (sizes > 0)
+
+
+def looked_up_shingles(docs: DataFrame, text: str, percent: int, frequent: np.ndarray, n_parts: int) -> DataFrame:
+    """The shingles by which ``possible_partners`` judges each class, with its key, cut by their hashes into parts.
+
+    A shingle travels as 32 bits beside those that chose its part, and a set key as 48 bits, so the bytes for each
+    shingle stay the same however many parts there are.
+    """
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sizes, keys, tokens = _sets(part.column("text"))
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                common = np.isin(tokens, frequent)
+                if common.any():
+                    order = np.lexsort((tokens, common, row))
+                    tokens, common = tokens[order], common[order]
+                looked_up = np.where(_unseen(keys, sizes, seen), sizes - (sizes * percent + 99) // 100 + 1 + sizes // 8, 0)
+                keep = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < looked_up[row]
+                row, tokens, common = row[keep], mix(tokens[keep]), common[keep]
+                key = keys.view(np.uint64)[row]
+                parts = _part_of(np.where(common, mix(key), tokens), n_parts)
+                order = np.argsort(parts, kind="stable")
+                key = key[order] >> np.uint64(16)
+                columns = {"tokens": tokens[order].astype(np.uint32), "low": key.astype(np.uint32), "high": (key >> np.uint64(32)).astype(np.uint16), "common": common[order]}
+                yield from _packed(parts[order], columns).to_batches()
+
+    return docs.select(F.col(text).alias("text")).mapInArrow(scatter, "part int, tokens binary, low binary, high binary, common binary")
+
+
+def possible_partners(docs: DataFrame, text: str, percent: int, frequent: np.ndarray, found: DataFrame) -> DataFrame:
+    """(set_key, n) of each class that may have a partner, by a part of its shingles; ``found`` has the sets of all documents.
+
+    Of n shingles a partner holds at least m = n * ``percent`` / 100.  In any common order of shingles, the first few
+    that two partners share are among the first n - m + few of each.  So these are looked up, with few = 1 + n / 8; a
+    partner may be as small as m, which leaves 1 + m / 8 that are surely found.  The order is that of the hashes, the
+    ``frequent`` shingles last; those count as held by others.  Shortened hashes may let a few more classes through.
+    """
+    total = found.agg(F.sum("n_shingles")).first()[0] or 0
+    asked = looked_up_shingles(docs, text, percent, frequent, 1 + total // (2 * PART_SHINGLES))
+    class_parts = 1 + total // (4 * PART_SHINGLES)
+
+    def count(table: pa.Table) -> pa.Table:
+        tokens = _read(table, "tokens", np.uint32)
+        order = np.argsort(tokens)
+        tokens, common = tokens[order], _read(table, "common", bool)[order]
+        key = (_read(table, "low", np.uint32).astype(np.int64) | _read(table, "high", np.uint16).astype(np.int64) << 32)[order]
+        begins = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+        several = np.minimum.reduceat(key, begins) < np.maximum.reduceat(key, begins)
+        held = np.repeat(several, np.diff(np.append(begins, len(tokens)))) | common
+        short, hits = np.unique(key[held], return_counts=True)
+        return _packed(_part_of(short.astype(np.uint64) << np.uint64(16), class_parts), {"short": short, "hits": hits.astype(np.int32)})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        short, which = np.unique(_read(table, "short", np.int64), return_inverse=True)
+        hits = np.bincount(which, _read(table, "hits", np.int32), len(short)).astype(np.int64)
+        return pa.table([pa.array(short), pa.array(hits)], ["short", "hits"])
+
+    held = asked.groupBy("part").applyInArrow(count, "part int, short binary, hits binary").groupBy("part").applyInArrow(add_up, "short long, hits long")
+    classes = found.where("set_key is not null").select("set_key", F.col("n_shingles").alias("n")).distinct()
+    surely = F.expr(f"1 + (n * {percent} + 99) div 100 div 8")
+    return (
+        classes.withColumn("short", F.shiftrightunsigned("set_key", 16))
+        .join(held, "short")
+        .where(F.col("hits") >= surely)
+        .select("set_key", "n")
+    )
+
+
+def _sketch(classes: DataFrame) -> np.ndarray:
+    """A Bloom filter of the set keys, two of at least 16 bits for each, but of ``SKETCH_WORDS`` words at most."""
+    size = min(SKETCH_WORDS, 1 << (classes.count() // 4).bit_length())
+    keys = classes.select(F.explode(F.array("set_key", F.shiftright("set_key", 26))).alias("key"))
+    bit = F.expr("shiftleft(1L, cast(shiftright(key, 20) & 63 as int))")
+    words = keys.groupBy(F.pmod("key", F.lit(size)).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    sketch = np.zeros(size, np.int64)
+    sketch[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return sketch
+
+
+def _sketched(sketch: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for set keys that surely aren't in the sketch."""
+    return np.all([sketch[k % len(sketch)] >> (k >> 20 & 63) & 1 for k in (keys, keys >> 26)], axis=0)
+
+
+def shared_shingles(docs: DataFrame, text: str, percent: int, frequent: np.ndarray, likely: DataFrame) -> DataFrame:
     """(set_key, n, tokens) of each class that may have a partner.
 
-    ``tokens`` are its shingles that other classes hold too, rarest first.  The work is cut by shingle hash into parts of
-    about ``part_bytes`` of text each.  The ``frequent`` shingles (sorted) would overfill theirs: they are dealt out by
-    their holders instead, and count as held by others.
+    ``tokens`` are its shingles that other classes hold too, rarest first.  Only the ``likely`` classes (set_key, n) are
+    looked at, and few others that their sketch can't tell from them.  The work is cut by shingle hash into parts.  The
+    ``frequent`` shingles (sorted) would overfill theirs: they are dealt out by their holders instead, and count as held by others.
     """
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n_parts = 1 + total // part_bytes
+    total = likely.agg(F.sum("n")).first()[0] or 0
+    n_parts = 1 + total // PART_SHINGLES
+    sketch = _sketch(likely)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text"):
                 sizes, keys, tokens = _sets(part.column("text"))
-                new = np.array([k not in seen and not seen.add(k) for k in keys.tolist()], bool) & (sizes > 0)
+                new = _unseen(keys, sizes, seen) & _sketched(sketch, keys)
                 row = np.repeat(np.arange(len(sizes)), sizes)
                 keep = new[row]
                 row, tokens = row[keep], tokens[keep]
@@ -178,14 +285,14 @@ def shared_shingles(docs: DataFrame, text: str, percent: int, frequent: np.ndarr
         first[1:] = (t[1:] != t[:-1]) | (k[1:] != k[:-1])
         t, k, n = t[first], k[first], n[first]
         _, which, holders = np.unique(t, return_inverse=True, return_counts=True)
-        holders = np.where(np.isin(t, frequent), np.iinfo(np.int64).max, holders[which])
+        holders = np.where(np.isin(t, frequent), np.iinfo(np.int32).max, holders[which])
         t, k, n, holders = t[holders > 1], k[holders > 1], n[holders > 1], holders[holders > 1]
         row_keys, some, row = np.unique(k, return_index=True, return_inverse=True)
         parts = _part_of(mix(row_keys.view(np.uint64)), n_parts)
-        return _pieces(parts[row], row, row_keys, n[some], {"tokens": t, "holders": holders.astype(np.int64)})
+        return _pieces(parts[row], row, row_keys, n[some], {"tokens": t, "holders": holders.astype(np.int32)})
 
     def collect(table: pa.Table) -> pa.Table:
-        keys, sizes, tokens, holders = _gathered(table, {"tokens": np.int64, "holders": np.int64})
+        keys, sizes, tokens, holders = _gathered(table, {"tokens": np.int64, "holders": np.int32})
         order = np.lexsort((tokens, holders, keys))
         keys, sizes, tokens, holders = keys[order], sizes[order], tokens[order], holders[order]
         _, first, counts = np.unique(keys, return_index=True, return_counts=True)
@@ -218,7 +325,7 @@ def _grouped(sets: DataFrame, group_tokens: int) -> DataFrame:
     cut = F.xxhash64("hand", F.pmod(F.xxhash64("set_key"), "cuts"))
     first = F.when(F.col("cuts").isNotNull(), F.xxhash64("hand", F.lit(0).cast("long")))
     return (
-        dealt.join(large, "hand", "left")
+        dealt.join(F.broadcast(large), "hand", "left")
         .withColumn("group", F.coalesce(cut, F.pmod("hand", F.lit(1 + total // group_tokens))))
         .withColumn("first", first)
         .drop("hand", "cuts")
@@ -277,16 +384,16 @@ def _compare(table: pa.Table, percent: int, inside: bool) -> pa.Table:
 
 
 def _met(members: DataFrame, guests: DataFrame, percent: int, inside: bool) -> DataFrame:
-    """(a, b): links found by comparing the ``guests`` (set_key, group) with the members of the group they visit.
+    """(a, b): links found by comparing the ``guests``, classes like the members, with the members of the group they visit.
 
     The guests of a group are dealt out over several tasks if they are many; each has all members.
     """
     most = 8192
-    tasks = guests.groupBy("group").agg(F.ceil(F.count("*") / most).alias("deals"))
+    tasks = F.broadcast(guests.groupBy("group").agg(F.ceil(F.count("*") / most).alias("deals")))  # groups are large, so they are few
     columns = ["group", "deal", "guest", "set_key", "n", "family", "tokens"]
     deals = F.sequence(F.lit(0).cast("long"), F.coalesce("deals", F.lit(1).cast("long")) - 1)
     hosts = members.join(tasks, "group", "left" if inside else "inner").withColumn("deal", F.explode(deals)).withColumn("guest", F.lit(0))
-    visits = guests.join(tasks, "group").join(members.drop("group"), "set_key").withColumn("deal", F.pmod(F.xxhash64("set_key"), "deals")).withColumn("guest", F.lit(1))
+    visits = guests.join(tasks, "group").withColumn("deal", F.pmod(F.xxhash64("set_key"), "deals")).withColumn("guest", F.lit(1))
     both = hosts.select(columns).unionByName(visits.select(columns))
     return both.groupBy("group", "deal").applyInArrow(lambda table: _compare(table, percent, inside), "a long, b long")
 
@@ -295,9 +402,11 @@ def links(sets: DataFrame, percent: int, group_tokens: int = GROUP_TOKENS) -> Da
     """(a, b): links between classes that connect every class with all that links lead to."""
     grouped = stored(_grouped(sets, group_tokens), "grouped")
     alone = grouped.withColumn("family", F.col("set_key"))
-    near = stored(_met(alone, grouped.where("first <> group").select("set_key", F.col("first").alias("group")), percent, True), "near")
-    placed = grouped.join(components(near).withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("family", F.coalesce("component", "set_key"))
-    return near.unionByName(_met(placed, stored(_opened(placed, percent), "opened"), percent, False))
+    near = stored(_met(alone, alone.where("first <> group").withColumn("group", F.col("first")), percent, True), "near")
+    families = components(near).withColumnRenamed("node", "set_key")
+    placed = stored(grouped.join(families, "set_key", "left").withColumn("family", F.coalesce("component", "set_key")).drop("component", "first"), "placed")
+    guests = placed.drop("group").join(stored(_opened(placed, percent), "opened"), "set_key")
+    return near.unionByName(_met(placed, guests, percent, False))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -312,7 +421,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     found = stored(document_sets(docs, key, text), "sets")
     frequent = frequent_shingles(found)
     found = found.where("common is null").drop("common")
-    merged = components(links(stored(shared_shingles(docs, text, percent, frequent), "shared"), percent)).withColumnRenamed("node", "set_key")
+    likely = stored(possible_partners(docs, text, percent, frequent, found), "likely")
+    shared = stored(shared_shingles(docs, text, percent, frequent, likely), "shared")
+    merged = components(links(shared, percent)).withColumnRenamed("node", "set_key")
     classes = found.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("least"))
     families = classes.join(merged, "set_key", "left").select("set_key", "least", F.coalesce("component", "set_key").alias("family"))
     smallest = families.groupBy("family").agg(F.min("least").alias("component_id"))

@@ -46,6 +46,34 @@ def test_frequent_shingles_are_dealt_out(odd_documents, monkeypatch):
     assert got == brute_force([(r["doc_id"], r["text"]) for r in odd_documents.collect()])
 
 
+def test_many_parts_lose_no_link(spark, monkeypatch):
+    """Made-up texts, some with words of another one replaced: pairs lie on both sides of the threshold."""
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", 20)
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(0, 300, 3):
+        words = [f"w{x}" for x in rng.integers(0, 1000, rng.integers(1, 150))]
+        near, short = list(words), words[: max(1, round(len(words) * rng.uniform(0.7, 0.85)))]
+        for at in rng.integers(0, len(words), rng.integers(0, 5)):
+            near[at] = "other"
+        rows += [(i, " ".join(words)), (i + 1, " ".join(near)), (i + 2, " ".join(short))]
+    got = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force(rows)
+
+
+def test_more_parts_send_no_more_bytes(spark):
+    """Made-up texts without near-duplicates: what is sent of them doesn't depend on the number of parts."""
+    rows = [(" ".join(f"w{i}x{k}" for k in range(400)),) for i in range(200)]
+    docs = spark.createDataFrame(rows, "text string").coalesce(1)
+
+    def sent(n_parts):
+        pieces = jaccard_join.looked_up_shingles(docs, "text", 75, np.zeros(0, np.uint64), n_parts)
+        return pieces.agg(F.sum(sum(F.octet_length(c) for c in pieces.columns if c != "part"))).first()[0]
+
+    few = sent(1)
+    assert few == sent(500) < 200 * 396 * 8 / 2 * 1.2
+
+
 def test_a_large_family_opens_few_groups(spark, monkeypatch):
     """Made-up copies of one text with one word changed in each: all are connected through their family's first group."""
     monkeypatch.setattr(jaccard_join.links, "__defaults__", (2000,))
